@@ -17,7 +17,8 @@ Every function here is a lazy DataFrame plan.  The shape of the work:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,15 +54,40 @@ class RawInputs:
     stunting: DataFrame
 
 
-def landing_inputs(spark: SparkSession, folder: str) -> RawInputs:
-    return RawInputs(
-        diet=landing.raw_diet(spark, folder),
-        nutrients=landing.raw_nutrients(spark, folder),
-        index=landing.raw_index(spark, folder),
-        underweight=landing.raw_prevalence(spark, folder, "underweight"),
-        wasting=landing.raw_prevalence(spark, folder, "wasting"),
-        stunting=landing.raw_prevalence(spark, folder, "stunting"),
-    )
+class LandingInputs:
+    """The six raw tables read from a landing folder, each only when first used."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    @cached_property
+    def diet(self) -> DataFrame:
+        return landing.raw_diet(self.spark, self.folder)
+
+    @cached_property
+    def nutrients(self) -> DataFrame:
+        return landing.raw_nutrients(self.spark, self.folder)
+
+    @cached_property
+    def index(self) -> DataFrame:
+        return landing.raw_index(self.spark, self.folder)
+
+    @cached_property
+    def underweight(self) -> DataFrame:
+        return landing.raw_prevalence(self.spark, self.folder, "underweight")
+
+    @cached_property
+    def wasting(self) -> DataFrame:
+        return landing.raw_prevalence(self.spark, self.folder, "wasting")
+
+    @cached_property
+    def stunting(self) -> DataFrame:
+        return landing.raw_prevalence(self.spark, self.folder, "stunting")
+
+
+def landing_inputs(spark: SparkSession, folder: str) -> LandingInputs:
+    return LandingInputs(spark, folder)
 
 
 # ---------------------------------------------------------------- diet side
@@ -239,64 +265,101 @@ def warehouse_rejects(
 # ------------------------------------------------------------ whole build
 
 
-@dataclass
-class Warehouse:
-    country_dim: DataFrame
-    region_dim: DataFrame
-    food_dim: DataFrame
-    nutrition_dim: DataFrame
-    malnutrition_dim: DataFrame
-    children_malnutrition_fact: DataFrame
-    country_dietary_fact: DataFrame
-    region_dietary_fact: DataFrame
-    ghi_fact: DataFrame
+class WarehousePlan:
+    """Lazily planned warehouse tables over raw inputs.
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+    Each table is planned on first use only, so a query that needs one fact
+    plans (and runs) nothing else.  With a ``stage`` store, every dimension
+    and reused intermediate is written there and read back before later
+    tables use it: this cuts lineage (a lost executor recomputes from staged
+    files, not from the raw input), and the joins that build facts see each
+    staged dimension's real size when Spark chooses between a broadcast and a
+    shuffle join.
+    """
 
+    def __init__(self, inputs: RawInputs, stage=None):
+        self.inputs = inputs
+        self.stage = stage
 
-@dataclass
-class Intermediates:
-    filtered: DataFrame
-    country_dim_seed: DataFrame
-    country_dim_from_index: DataFrame
-    malnutrition_combined: DataFrame
-    nutrients_cleaned: DataFrame
-
-
-def build_tables(inputs: RawInputs, stage=None) -> tuple[Warehouse, Intermediates]:
-    """Plan all nine tables.
-
-    With a ``stage`` store, each dimension and reused intermediate is written
-    there and read back before the facts use it: this cuts lineage (a lost
-    executor recomputes from the staged files, not from the raw input), and
-    the planner sees the staged dimension's real size when choosing between a
-    broadcast and a shuffle join.
-    """
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return self.stage.write(df, name) if self.stage is not None else df
 
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        return stage.write(df, name) if stage is not None else df
+    @cached_property
+    def filtered(self) -> DataFrame:
+        return dietary_filtered(self.inputs.diet)
 
-    filtered = dietary_filtered(inputs.diet)
-    foods = keep(food_dim(filtered), "food_dim")
-    regions = keep(region_dim(filtered), "region_dim")
-    seed = keep(country_dim_seed(filtered), "country_dim_seed")
-    from_index = keep(country_dim_from_index(seed, inputs.index), "country_dim_from_index")
-    combined = keep(
-        malnutrition_combined(inputs.underweight, inputs.wasting, inputs.stunting), "malnutrition_combined"
-    )
-    countries = keep(country_dim(from_index, combined), "country_dim")
-    types = keep(malnutrition_dim(combined), "malnutrition_dim")
-    cleaned = nutrients_cleaned(inputs.nutrients)
-    warehouse = Warehouse(
-        country_dim=countries,
-        region_dim=regions,
-        food_dim=foods,
-        nutrition_dim=nutrition_dim(cleaned, foods),
-        malnutrition_dim=types,
-        children_malnutrition_fact=children_malnutrition_fact(combined, countries, types),
-        country_dietary_fact=country_dietary_fact(filtered, seed, foods),
-        region_dietary_fact=region_dietary_fact(filtered, regions, foods),
-        ghi_fact=ghi_fact(inputs.index, from_index),
-    )
-    return warehouse, Intermediates(filtered, seed, from_index, combined, cleaned)
+    @cached_property
+    def food_dim(self) -> DataFrame:
+        return self._keep(food_dim(self.filtered), "food_dim")
+
+    @cached_property
+    def region_dim(self) -> DataFrame:
+        return self._keep(region_dim(self.filtered), "region_dim")
+
+    @cached_property
+    def country_dim_seed(self) -> DataFrame:
+        return self._keep(country_dim_seed(self.filtered), "country_dim_seed")
+
+    @cached_property
+    def country_dim_from_index(self) -> DataFrame:
+        return self._keep(country_dim_from_index(self.country_dim_seed, self.inputs.index), "country_dim_from_index")
+
+    @cached_property
+    def malnutrition_combined(self) -> DataFrame:
+        i = self.inputs
+        return self._keep(malnutrition_combined(i.underweight, i.wasting, i.stunting), "malnutrition_combined")
+
+    @cached_property
+    def country_dim(self) -> DataFrame:
+        return self._keep(country_dim(self.country_dim_from_index, self.malnutrition_combined), "country_dim")
+
+    @cached_property
+    def malnutrition_dim(self) -> DataFrame:
+        return self._keep(malnutrition_dim(self.malnutrition_combined), "malnutrition_dim")
+
+    @cached_property
+    def nutrients_cleaned(self) -> DataFrame:
+        return nutrients_cleaned(self.inputs.nutrients)
+
+    @cached_property
+    def nutrition_dim(self) -> DataFrame:
+        return nutrition_dim(self.nutrients_cleaned, self.food_dim)
+
+    @cached_property
+    def country_dietary_fact(self) -> DataFrame:
+        return country_dietary_fact(self.filtered, self.country_dim_seed, self.food_dim)
+
+    @cached_property
+    def region_dietary_fact(self) -> DataFrame:
+        return region_dietary_fact(self.filtered, self.region_dim, self.food_dim)
+
+    @cached_property
+    def ghi_fact(self) -> DataFrame:
+        return ghi_fact(self.inputs.index, self.country_dim_from_index)
+
+    @cached_property
+    def children_malnutrition_fact(self) -> DataFrame:
+        return children_malnutrition_fact(self.malnutrition_combined, self.country_dim, self.malnutrition_dim)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return warehouse_rejects(
+            self.inputs.index, self.country_dim_from_index, self.malnutrition_combined, self.country_dim
+        )
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All nine tables, in publishing order."""
+        return {name: getattr(self, name) for name in TABLE_NAMES}
+
+
+TABLE_NAMES = (
+    "country_dim",
+    "region_dim",
+    "food_dim",
+    "nutrition_dim",
+    "malnutrition_dim",
+    "children_malnutrition_fact",
+    "country_dietary_fact",
+    "region_dietary_fact",
+    "ghi_fact",
+)

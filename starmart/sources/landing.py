@@ -9,6 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from starmart.foods import (
     DIET_MEASURES,
@@ -24,8 +32,45 @@ ENTITY_COLUMNS = {"Entity": "country_name", "Code": "country_id", "Year": "year"
 LINEAGE_COLUMNS = ("source_file", "loaded_at")
 
 
+def _entity_schema(*measures: tuple[str, object]) -> StructType:
+    fields = [
+        StructField("Entity", StringType()),
+        StructField("Code", StringType()),
+        StructField("Year", IntegerType()),
+    ]
+    fields += [StructField(name, dtype) for name, dtype in measures]
+    fields += [StructField("source_file", StringType()), StructField("loaded_at", TimestampType())]
+    return StructType(fields)
+
+
+# Declared schemas of the landing tables.  Reading with a declared schema skips
+# footer-based schema inference on the driver and fails loudly on drift.
+LANDING_SCHEMAS: dict[str, StructType] = {
+    DIET_TABLE: _entity_schema(*[(m.landing_column, DoubleType()) for m in DIET_MEASURES]),
+    NUTRIENT_TABLE: StructType(
+        [
+            StructField("foodName", StringType()),
+            StructField("fatGramsPerKcal", DoubleType()),
+            StructField("carbohydrateGramsPerKcal", DoubleType()),
+            StructField("proteinGramsPerKcal", DoubleType()),
+        ]
+    ),
+    INDEX_TABLE: _entity_schema((INDEX_MEASURE, DoubleType()), ("annotations", StringType())),
+    **{
+        table: _entity_schema((measure, DoubleType()))
+        for table, measure, _ in MALNUTRITION_SOURCES.values()
+    },
+}
+
+
+def landing_path(folder: str, table: str) -> str:
+    return f"{folder.rstrip('/')}/{table}.parquet"
+
+
 def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    schema = LANDING_SCHEMAS.get(table)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(landing_path(folder, table))
 
 
 def diet_renames(lineage: bool = False) -> dict[str, str]:
