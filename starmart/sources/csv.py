@@ -74,7 +74,7 @@ def csv_inferred_scan(spark: SparkSession, path: str | Sequence[str], sep: str =
 def schema_report(df: DataFrame) -> DataFrame:
     """One row per column: position (from 1), exact column name, lower-case type name."""
     spark = df.sparkSession
-    rows = [(i + 1, f.name, f.dataType.typeName().lower()) for i, f in enumerate(df.schema.fields)]
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
