@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Select ``mapping``'s source columns, in its order, under their new names."""
-    return df.select(*[F.col(f"`{old}`").alias(new) for old, new in mapping.items()])
+    return df.selectExpr(*[f"{_quoted(old)} AS {_quoted(new)}" for old, new in mapping.items()])
 
 
 def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,19 +74,16 @@ def unpivot_labelled(
 
     One Expand over the input, with no join or shuffle.  Each measure column is
     renamed to its label first, so the label is what lands in ``name_column``.
-    Missing values are dropped unless ``keep_nulls``.
+    Missing values are dropped unless ``keep_nulls``.  The projection is
+    given as SQL text, so building the plan costs one call per step however
+    many measures there are.
     """
-    labelled = df.select(
-        *[F.col(c) for c in ids],
-        *[F.col(column).alias(label) for column, label in labels.items()],
-    )
-    long = labelled.unpivot(
-        [F.col(c) for c in ids],
-        [F.col(f"`{label}`") for label in labels.values()],
-        name_column,
-        value_column,
+    labelled = df.selectExpr(
+        *[_quoted(c) for c in ids],
+        *[f"{_quoted(column)} AS {_quoted(label)}" for column, label in labels.items()],
     )
-    return long if keep_nulls else drop_null_measures(long, value_column)
+    long = labelled.unpivot(list(ids), list(labels.values()), name_column, value_column)
+    return long if keep_nulls else long.where(F.col(value_column).isNotNull())
 
 
 def union_distinct(sources: Mapping[str, DataFrame], tag_column: str) -> DataFrame:

@@ -101,7 +101,7 @@ def dietary_filtered(diet: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame
 
 def any_food_value(df: DataFrame) -> Column:
     """True when the wide row has at least one non-NULL retained food value."""
-    return F.coalesce(*[F.col(c) for c in RETAINED_FOODS]).isNotNull()
+    return F.expr(f"coalesce({', '.join(RETAINED_FOODS)}) IS NOT NULL")
 
 
 def dietary_long(filtered: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -117,9 +117,9 @@ def food_dim(filtered: DataFrame) -> DataFrame:
     A single global aggregate (one partial count row per partition) decides
     which of the 24 foods are present; numbering then touches at most 24 rows.
     """
-    counts = filtered.agg(*[F.count(c).alias(FOOD_LABELS[c]) for c in RETAINED_FOODS])
+    counts = filtered.agg(*[F.expr(f"count({c}) AS `{FOOD_LABELS[c]}`") for c in RETAINED_FOODS])
     present = (
-        counts.unpivot([], [F.col(f"`{FOOD_LABELS[c]}`") for c in RETAINED_FOODS], "food_name", "n")
+        counts.unpivot([], [FOOD_LABELS[c] for c in RETAINED_FOODS], "food_name", "n")
         .where(F.col("n") > 0)
         .select("food_name")
     )
