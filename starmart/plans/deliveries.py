@@ -153,34 +153,60 @@ def exact_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values of every column, one aggregate per table."""
+    """Rows, NULLs and distinct non-NULL values of every column.
+
+    Per table, one aggregate counts rows and non-NULL values of every column,
+    and the distinct counts come from one stacked (position, value) table:
+    values are compared as text (doubles first normalised so that -0.0
+    equals 0.0), de-duplicated map-side, then counted per position.  This is
+    a single shuffle however many columns the table has.
+    """
     parts = []
     for name, df in tables.items():
         cols = df.columns
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(cols):
-            aggs += [F.count(F.col(f"`{c}`")).alias(f"_nn{i}"), F.count_distinct(F.col(f"`{c}`")).alias(f"_d{i}")]
-        wide = df.agg(*aggs)
-        rows = [
-            F.struct(
-                F.lit(i + 1).alias("position"),
-                F.lit(c).alias("column_name"),
-                F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-                F.col(f"_nn{i}").alias("nn"),
-                F.col(f"_d{i}").alias("distinct_values"),
+        counts = df.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(cols)],
+        )
+        nn = counts.select(
+            "_rows",
+            F.inline(
+                F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(f"_nn{i}").alias("nn")) for i in range(len(cols))])
+            ),
+        )
+
+        def as_text(c: str) -> Column:
+            value = F.col(f"`{c}`")
+            if df.schema[c].dataType.simpleString() in ("double", "float"):
+                value = value + F.lit(0.0)
+            return value.cast("string")
+
+        stacked = df.select(
+            F.inline(
+                F.array(*[F.struct(F.lit(i + 1).alias("position"), as_text(c).alias("v")) for i, c in enumerate(cols)])
             )
-            for i, c in enumerate(cols)
-        ]
-        exploded = wide.select("_rows", F.inline(F.array(*rows)))
+        )
+        distinct = (
+            stacked.where(F.col("v").isNotNull())
+            .distinct()
+            .groupBy("position")
+            .agg(F.count(F.lit(1)).alias("distinct_values"))
+        )
+        meta = df.sparkSession.createDataFrame(
+            [(i + 1, c, df.schema[c].dataType.simpleString()) for i, c in enumerate(cols)],
+            "position int, column_name string, data_type string",
+        )
         parts.append(
-            exploded.select(
+            meta.join(nn, "position")
+            .join(distinct, "position", "left")
+            .select(
                 F.lit(name).alias("table_name"),
                 F.col("position").cast("int"),
                 "column_name",
                 "data_type",
                 F.col("_rows").cast("bigint").alias("rows"),
                 (F.col("_rows") - F.col("nn")).cast("bigint").alias("nulls"),
-                F.col("distinct_values").cast("bigint"),
+                F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
             )
         )
     return _stack(parts)

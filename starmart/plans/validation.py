@@ -31,11 +31,40 @@ def primary_key_report(spark: SparkSession, tables: Mapping[str, DataFrame]) ->
 
 
 def foreign_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    parts = [
-        check_foreign_key(tables[s.name], tables[fk.parent], fk.column, fk.parent_column, s.name, fk.parent)
-        for s in WAREHOUSE_SCHEMA
-        for fk in s.foreign_keys
-    ]
+    """Orphans of every declared foreign key, one aggregate pass per child table.
+
+    Each child is left-joined to the distinct keys of each of its parents (a
+    join that keeps the child's rows), and one aggregate counts the orphans of
+    all its keys together.
+    """
+    parts = []
+    for spec in WAREHOUSE_SCHEMA:
+        if not spec.foreign_keys:
+            continue
+        child = tables[spec.name]
+        counts = []
+        for i, fk in enumerate(spec.foreign_keys):
+            flag = f"_parent_{i}"
+            parent_keys = (
+                tables[fk.parent]
+                .select(F.col(fk.parent_column).alias(fk.column))
+                .distinct()
+                .withColumn(flag, F.lit(True))
+            )
+            child = child.join(parent_keys, fk.column, "left")
+            counts.append(
+                F.count_if(F.col(fk.column).isNotNull() & F.col(flag).isNull()).cast("bigint").alias(f"_o{i}")
+            )
+        summary = child.agg(*counts)
+        rows = [
+            F.struct(
+                F.lit(f"{spec.name}.{fk.column}").alias("child"),
+                F.lit(f"{fk.parent}.{fk.parent_column}").alias("parent"),
+                F.col(f"_o{i}").alias("orphans"),
+            )
+            for i, fk in enumerate(spec.foreign_keys)
+        ]
+        parts.append(summary.select(F.inline(F.array(*rows))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -277,12 +277,17 @@ class WarehousePlan:
     shuffle join.
     """
 
-    def __init__(self, inputs: RawInputs, stage=None):
+    def __init__(self, inputs: RawInputs, stage=None, cache_dimensions: bool = True):
         self.inputs = inputs
         self.stage = stage
+        self.cache_dimensions = cache_dimensions
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return self.stage.write(df, name) if self.stage is not None else df
+        """Stage a reused table to files, or else cache it (dimensions are small and
+        deterministic, so a lost cached block is recomputed to the same rows)."""
+        if self.stage is not None:
+            return self.stage.write(df, name)
+        return df.cache() if self.cache_dimensions and name in CACHED_DIMENSIONS else df
 
     @cached_property
     def filtered(self) -> DataFrame:
@@ -317,6 +322,12 @@ class WarehousePlan:
     def malnutrition_dim(self) -> DataFrame:
         return self._keep(malnutrition_dim(self.malnutrition_combined), "malnutrition_dim")
 
+    def release(self) -> None:
+        """Drop cached dimensions once the caller has finished with the plan."""
+        for name in CACHED_DIMENSIONS:
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     @cached_property
     def nutrients_cleaned(self) -> DataFrame:
         return nutrients_cleaned(self.inputs.nutrients)
@@ -352,6 +363,11 @@ class WarehousePlan:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
 
+# Small tables that several facts and checks read; cached when not staged.
+CACHED_DIMENSIONS = frozenset(
+    {"food_dim", "region_dim", "country_dim_seed", "country_dim_from_index", "country_dim", "malnutrition_dim"}
+)
+
 TABLE_NAMES = (
     "country_dim",
     "region_dim",
