@@ -56,6 +56,7 @@ FROM k WINDOW w AS (PARTITION BY entity_type, entity_id, year)
 
 
 def total_kcal_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Total daily calories per country and year over the 24 retained foods."""
     return an.total_kcal_by_country_year(_tables(spark, folder).country_dietary_fact)
 
 
@@ -67,6 +68,7 @@ FROM ({q.COUNTRY_DIETARY_FACT}) GROUP BY country_id, year
 
 
 def top_foods_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The three foods with the most calories per country and year."""
     t = _tables(spark, folder)
     return an.top_foods_per_country(t.country_dietary_fact, t.food_dim)
 
@@ -80,6 +82,7 @@ SELECT country_id, year, CAST(rank AS INTEGER) AS rank, food_id, food_name, kcal
 
 
 def kcal_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in each food's calories since the country's previous year."""
     return an.kcal_year_over_year(_tables(spark, folder).country_dietary_fact)
 
 
@@ -94,6 +97,7 @@ FROM (
 
 
 def rolling_kcal_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-year moving average of each food's calories per country."""
     return an.rolling_kcal_average(_tables(spark, folder).country_dietary_fact)
 
 
@@ -105,6 +109,7 @@ WINDOW w AS (PARTITION BY country_id, food_id ORDER BY year RANGE BETWEEN 4 PREC
 
 
 def food_pivot_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The country diet fact back in wide form: one row per country-year, one column per food."""
     t = _tables(spark, folder)
     return an.food_pivot_matrix(t.country_dietary_fact, t.food_dim)
 
@@ -120,6 +125,7 @@ FOOD_PIVOT_MATRIX_SQL = (
 
 
 def kcal_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Calorie totals by year and food, by year, and overall."""
     t = _tables(spark, folder)
     return an.kcal_rollup(t.country_dietary_fact, t.food_dim)
 
@@ -133,6 +139,7 @@ GROUP BY ROLLUP (year, food_name)
 
 
 def index_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Hunger-index rank per year and change since each country's previous score."""
     return an.index_ranking(_tables(spark, folder).ghi_fact)
 
 
@@ -144,6 +151,7 @@ FROM ({q.YEARLY_SCORE}) WINDOW w AS (PARTITION BY country_id ORDER BY year)
 
 
 def malnutrition_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest rate and least-squares trend per country and indicator."""
     return an.malnutrition_trends(_tables(spark, folder).children_malnutrition_fact)
 
 
@@ -158,6 +166,7 @@ GROUP BY country_id, malnutrition_id
 
 
 def prevalence_interpolated(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly malnutrition rates with straight-line values between surveys."""
     return an.prevalence_interpolated(_tables(spark, folder).children_malnutrition_fact)
 
 
@@ -175,6 +184,7 @@ FROM r, LATERAL (SELECT unnest(range(r.year, coalesce(ny, r.year + 1))) AS y)
 
 
 def ghi_prevalence_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Each score with the latest malnutrition rates of the same country up to five years before."""
     t = _tables(spark, folder)
     return an.ghi_prevalence_asof(t.ghi_fact, t.children_malnutrition_fact, t.malnutrition_dim)
 
@@ -194,6 +204,7 @@ GHI_PREVALENCE_ASOF_SQL = (
 
 
 def diet_vs_stunting_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the cross-country correlation of total calories with stunting."""
     t = _tables(spark, folder)
     return an.diet_vs_stunting_correlation(t.country_dietary_fact, t.children_malnutrition_fact, t.malnutrition_dim)
 
@@ -209,6 +220,7 @@ SELECT year, n, CASE WHEN n >= 3 AND vx > 0 AND vy > 0 THEN c / sqrt(vx * vy) EN
 
 
 def ghi_severity_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries per year in each hunger-index severity band."""
     return an.ghi_severity_bands(_tables(spark, folder).ghi_fact)
 
 
@@ -221,6 +233,7 @@ FROM ({q.YEARLY_SCORE}) GROUP BY ALL
 
 
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """First year, last year, years and gaps per country and source."""
     t = _tables(spark, folder)
     return an.indicator_coverage(t.country_dietary_fact, t.ghi_fact, t.children_malnutrition_fact, t.malnutrition_dim)
 
@@ -240,6 +253,7 @@ FROM s GROUP BY country_id, source
 
 
 def malnutrition_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Country-years with stunting, wasting and underweight all measured."""
     t = _tables(spark, folder)
     return an.malnutrition_cooccurrence(t.children_malnutrition_fact, t.malnutrition_dim)
 
@@ -255,6 +269,7 @@ HAVING count(DISTINCT malnutrition_type) FILTER (WHERE malnutrition_type IN ('st
 
 
 def kcal_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Country calorie values more than three deviations from the food-year mean."""
     return an.kcal_outliers(_tables(spark, folder).country_dietary_fact)
 
 
@@ -267,6 +282,7 @@ FROM k JOIN s USING (food_id, year) WHERE sd > 0 AND abs((kcal - mean_kcal) / sd
 
 
 def country_year_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per country and year: calories, hunger index and the three malnutrition rates."""
     t = _tables(spark, folder)
     return an.country_year_panel(t.country_dietary_fact, t.ghi_fact, t.children_malnutrition_fact, t.malnutrition_dim)
 

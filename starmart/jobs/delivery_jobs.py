@@ -121,6 +121,7 @@ INDEX_LATEST_SNAPSHOT_SQL = _latest_sql(
 
 
 def delivery_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: rows, repeats, areas, aggregates and years covered."""
     return dl.delivery_manifest(_landing(spark, folder, ENTITY_TABLES))
 
 
@@ -136,10 +137,12 @@ FROM {t} a GROUP BY source_file, loaded_at"""
 
 
 def delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads that changed a previously delivered index score or prevalence value."""
     return dl.delivery_revisions(_landing(spark, folder, SINGLE_MEASURE_TABLES))
 
 
 def publication_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from the end of each data year to its loading, per table."""
     return dl.publication_lag(_landing(spark, folder, ENTITY_TABLES))
 
 
@@ -153,6 +156,7 @@ FROM (SELECT Year, floor((epoch_us(loaded_at) - epoch_us(make_timestamptz(Year +
 
 
 def country_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Names each area code was delivered under, with first and last load times."""
     return dl.country_name_history(_landing(spark, folder, ENTITY_TABLES))
 
 
@@ -168,6 +172,7 @@ COUNTRY_NAME_HISTORY_SQL = (
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated rows of each raw table, with and without lineage columns."""
     return dl.exact_duplicate_rows(_landing(spark, folder, RAW_TABLES))
 
 
@@ -186,10 +191,12 @@ EXACT_DUPLICATE_ROWS_SQL = " UNION ALL ".join(
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of every raw table."""
     return dl.column_profile(_landing(spark, folder, RAW_TABLES))
 
 
 def entity_row_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten entities with the most diet rows and their share of all rows."""
     return dl.entity_row_skew(landing.read_landing(spark, folder, DIET_TABLE))
 
 
@@ -207,6 +214,7 @@ def raw_quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Names equal after Unicode, case and white-space normalisation but stored differently."""
     return dl.entity_name_variants(_landing(spark, folder, ENTITY_TABLES))
 
 
@@ -214,6 +222,7 @@ def entity_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct area codes per table and year (HyperLogLog, 1% relative error)."""
     return dl.approx_distinct_areas(_landing(spark, folder, ENTITY_TABLES))
 
 

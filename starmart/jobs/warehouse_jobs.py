@@ -61,11 +61,13 @@ def dietary_long(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def food_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Foods with at least one value from 2000 on, numbered by label; table food_dim."""
     df = wh.food_dim(wh.dietary_filtered(_inputs(spark, folder).diet))
     return TableStore(spark).write(df, "food_dim")
 
 
 def region_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncoded aggregates with diet data from 2000 on, numbered by name; table region_dim."""
     df = wh.region_dim(wh.dietary_filtered(_inputs(spark, folder).diet))
     return TableStore(spark).write(df, "region_dim")
 
@@ -98,6 +100,7 @@ def region_dietary_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nutrients_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """Nutrient food names rewritten into diet food labels; table food_nutrients_cleaned."""
     df = wh.nutrients_cleaned(_inputs(spark, folder).nutrients)
     return TableStore(spark).write(df, "food_nutrients_cleaned")
 
@@ -111,6 +114,7 @@ def nutrition_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_dim_from_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The diet-seeded country dimension plus codes first seen in the hunger index."""
     inputs = _inputs(spark, folder)
     return wh.country_dim_from_index(wh.country_dim_seed(wh.dietary_filtered(inputs.diet)), inputs.index)
 
@@ -123,6 +127,7 @@ def ghi_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malnutrition_combined(spark: SparkSession, folder: str) -> DataFrame:
+    """The three prevalence sources tagged by type, exact repeats removed."""
     inputs = _inputs(spark, folder)
     df = wh.malnutrition_combined(inputs.underweight, inputs.wasting, inputs.stunting)
     return TableStore(spark).write(df, "children_malnutrition_combined")
@@ -141,6 +146,7 @@ def country_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malnutrition_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """The malnutrition indicator types numbered by name; table malnutrition_dim."""
     inputs = _inputs(spark, folder)
     combined = wh.malnutrition_combined(inputs.underweight, inputs.wasting, inputs.stunting)
     return TableStore(spark).write(wh.malnutrition_dim(combined), "malnutrition_dim")
