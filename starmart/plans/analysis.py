@@ -167,10 +167,22 @@ def kcal_rollup(country_fact: DataFrame, foods: DataFrame) -> DataFrame:
 
 
 def index_ranking(ghi_fact: DataFrame) -> DataFrame:
+    """Rank per year (ties share a rank) and change since each country's previous score.
+
+    A rank is 1 + the number of countries scoring higher that year.  It is
+    computed over the distinct (year, score) values with their country
+    counts, a table far smaller than the countries themselves, and joined
+    back; no window holds all countries of a year.  The previous score comes
+    from a window per country, whose rows are that country's years.
+    """
     scores = yearly_scores(ghi_fact)
-    by_year = Window.partitionBy("year").orderBy(F.col("ghi").desc())
+    levels = scores.groupBy("year", "ghi").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy("year").orderBy(F.col("ghi").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select(
+        "year", "ghi", (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("rank")
+    )
     by_country = Window.partitionBy("country_id").orderBy("year")
-    ranked = scores.withColumn("rank", F.rank().over(by_year).cast("int"))
+    ranked = scores.join(ranks, ["year", "ghi"])
     ranked = ranked.withColumn("previous_year", F.lag("year").over(by_country)).withColumn(
         "previous_ghi", F.lag("ghi").over(by_country)
     )
