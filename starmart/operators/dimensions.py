@@ -65,8 +65,9 @@ def surrogate_keys(
 
 
 def _distributed_dense_ids(members: DataFrame, keys: list[str], id_name: str) -> DataFrame:
-    checkpoint_root(members.sparkSession)
-    parts = max(1, members.rdd.getNumPartitions())
+    spark = members.sparkSession
+    checkpoint_root(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (
         members.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
@@ -113,11 +114,9 @@ def resolve_keys(
     skewed partitions split.
     """
     out = df
-    ids = []
     for dim, natural, id_col in lookups:
         out = out.join(dim.select(natural, id_col), natural, "inner")
-        ids.append(id_col)
-    return out.select(*[c for c in keep])
+    return out.select(*keep)
 
 
 def unresolved_rows(df: DataFrame, dim: DataFrame, natural: str) -> DataFrame:

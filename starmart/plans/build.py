@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.tables import SPECS_BY_NAME, WAREHOUSE_SCHEMA, conform_to_spec, sorted_load
+from starmart.operators.tables import WAREHOUSE_SCHEMA, conform_to_spec, sorted_load
 from starmart.plans import warehouse as wh
 from starmart.plans.validation import violation_summary
 from starmart.store import TableStore
@@ -188,15 +188,3 @@ def build_warehouse_quarantined(
         (spec.name, summary[spec.name]["row_count"], int(held.get(spec.name, 0)), True) for spec in WAREHOUSE_SCHEMA
     ]
     return QuarantinedBuild(spark.createDataFrame(rows, QUARANTINE_REPORT_SCHEMA), quarantine, rejects)
-
-
-def table_row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [tables[s.name].agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(s.name).alias("table_name"), F.col("row_count").cast("bigint")) for s in WAREHOUSE_SCHEMA]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-__all__ = ["build_warehouse", "build_warehouse_quarantined", "publish", "SPECS_BY_NAME", "table_row_counts"]

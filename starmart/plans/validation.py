@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starmart.operators.quality import (
     PRIMARY_KEY_VIOLATIONS,
-    check_foreign_key,
     check_not_null,
     check_primary_key,
     union_all,
