@@ -38,8 +38,8 @@ DIETARY_FILTERED_SQL = (
 )
 
 
-def _inputs(spark: SparkSession, folder: str) -> wh.RawInputs:
-    return wh.landing_inputs(spark, folder)
+def _plan(spark: SparkSession, folder: str) -> wh.WarehousePlan:
+    return wh.WarehousePlan(wh.landing_inputs(spark, folder))
 
 
 def _write_sorted(store: TableStore, df: DataFrame, name: str) -> DataFrame:
@@ -48,120 +48,82 @@ def _write_sorted(store: TableStore, df: DataFrame, name: str) -> DataFrame:
     return store.write(sorted_load(df, keys), name)
 
 
+# Each job writes only the table it is named for; the dimensions it needs are
+# planned (and cached) from the same landing folder.
+
+
 def dietary_filtered(spark: SparkSession, folder: str) -> DataFrame:
     """Diet rows from 2000 on without the miscellaneous group; table dietary_composition_filtered."""
-    df = wh.dietary_filtered(_inputs(spark, folder).diet)
-    return TableStore(spark).write(df, "dietary_composition_filtered")
+    return TableStore(spark).write(_plan(spark, folder).filtered, "dietary_composition_filtered")
 
 
 def dietary_long(spark: SparkSession, folder: str) -> DataFrame:
     """The filtered diet unpivoted to one row per food value; table dietary_composition_unpivoted."""
-    df = wh.dietary_long(wh.dietary_filtered(_inputs(spark, folder).diet))
+    df = wh.dietary_long(_plan(spark, folder).filtered)
     return TableStore(spark).write(df, "dietary_composition_unpivoted")
 
 
 def food_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Foods with at least one value from 2000 on, numbered by label; table food_dim."""
-    df = wh.food_dim(wh.dietary_filtered(_inputs(spark, folder).diet))
-    return TableStore(spark).write(df, "food_dim")
+    return TableStore(spark).write(_plan(spark, folder).food_dim, "food_dim")
 
 
 def region_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Uncoded aggregates with diet data from 2000 on, numbered by name; table region_dim."""
-    df = wh.region_dim(wh.dietary_filtered(_inputs(spark, folder).diet))
-    return TableStore(spark).write(df, "region_dim")
+    return TableStore(spark).write(_plan(spark, folder).region_dim, "region_dim")
 
 
 def country_dim_seed(spark: SparkSession, folder: str) -> DataFrame:
     """Coded diet entities with data from 2000 on (the first rows of country_dim)."""
-    return wh.country_dim_seed(wh.dietary_filtered(_inputs(spark, folder).diet))
-
-
-def _diet_dims(spark: SparkSession, folder: str, store: TableStore):
-    filtered = wh.dietary_filtered(_inputs(spark, folder).diet)
-    foods = store.write(wh.food_dim(filtered), "food_dim")
-    return filtered, foods
+    return _plan(spark, folder).country_dim_seed
 
 
 def country_dietary_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Calories per country, year and food; table country_dietary_fact, written sorted."""
-    store = TableStore(spark)
-    filtered, foods = _diet_dims(spark, folder, store)
-    seed = wh.country_dim_seed(filtered)
-    return _write_sorted(store, wh.country_dietary_fact(filtered, seed, foods), "country_dietary_fact")
+    return _write_sorted(TableStore(spark), _plan(spark, folder).country_dietary_fact, "country_dietary_fact")
 
 
 def region_dietary_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Calories per region, year and food; table region_dietary_fact, written sorted."""
-    store = TableStore(spark)
-    filtered, foods = _diet_dims(spark, folder, store)
-    regions = store.write(wh.region_dim(filtered), "region_dim")
-    return _write_sorted(store, wh.region_dietary_fact(filtered, regions, foods), "region_dietary_fact")
+    return _write_sorted(TableStore(spark), _plan(spark, folder).region_dietary_fact, "region_dietary_fact")
 
 
 def nutrients_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """Nutrient food names rewritten into diet food labels; table food_nutrients_cleaned."""
-    df = wh.nutrients_cleaned(_inputs(spark, folder).nutrients)
-    return TableStore(spark).write(df, "food_nutrients_cleaned")
+    return TableStore(spark).write(_plan(spark, folder).nutrients_cleaned, "food_nutrients_cleaned")
 
 
 def nutrition_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients per food id, bound by column name; table nutrition_dim."""
-    store = TableStore(spark)
-    inputs = _inputs(spark, folder)
-    foods = wh.food_dim(wh.dietary_filtered(inputs.diet))
-    return store.write(wh.nutrition_dim(wh.nutrients_cleaned(inputs.nutrients), foods), "nutrition_dim")
+    return TableStore(spark).write(_plan(spark, folder).nutrition_dim, "nutrition_dim")
 
 
 def country_dim_from_index(spark: SparkSession, folder: str) -> DataFrame:
     """The diet-seeded country dimension plus codes first seen in the hunger index."""
-    inputs = _inputs(spark, folder)
-    return wh.country_dim_from_index(wh.country_dim_seed(wh.dietary_filtered(inputs.diet)), inputs.index)
+    return _plan(spark, folder).country_dim_from_index
 
 
 def ghi_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Scores per country and year by exact name; table ghi_fact, written sorted."""
-    inputs = _inputs(spark, folder)
-    countries = wh.country_dim_from_index(wh.country_dim_seed(wh.dietary_filtered(inputs.diet)), inputs.index)
-    return _write_sorted(TableStore(spark), wh.ghi_fact(inputs.index, countries), "ghi_fact")
+    return _write_sorted(TableStore(spark), _plan(spark, folder).ghi_fact, "ghi_fact")
 
 
 def malnutrition_combined(spark: SparkSession, folder: str) -> DataFrame:
-    """The three prevalence sources tagged by type, exact repeats removed."""
-    inputs = _inputs(spark, folder)
-    df = wh.malnutrition_combined(inputs.underweight, inputs.wasting, inputs.stunting)
-    return TableStore(spark).write(df, "children_malnutrition_combined")
-
-
-def _final_country_dim(inputs: wh.RawInputs) -> tuple[DataFrame, DataFrame]:
-    seed = wh.country_dim_seed(wh.dietary_filtered(inputs.diet))
-    combined = wh.malnutrition_combined(inputs.underweight, inputs.wasting, inputs.stunting)
-    return wh.country_dim(wh.country_dim_from_index(seed, inputs.index), combined), combined
+    """The three prevalence sources tagged by type, exact repeats removed; table children_malnutrition_combined."""
+    return TableStore(spark).write(_plan(spark, folder).malnutrition_combined, "children_malnutrition_combined")
 
 
 def country_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Diet entities, then codes first seen in the index, then in prevalence; table country_dim."""
-    countries, _ = _final_country_dim(_inputs(spark, folder))
-    return TableStore(spark).write(countries, "country_dim")
+    return TableStore(spark).write(_plan(spark, folder).country_dim, "country_dim")
 
 
 def malnutrition_dim(spark: SparkSession, folder: str) -> DataFrame:
     """The malnutrition indicator types numbered by name; table malnutrition_dim."""
-    inputs = _inputs(spark, folder)
-    combined = wh.malnutrition_combined(inputs.underweight, inputs.wasting, inputs.stunting)
-    return TableStore(spark).write(wh.malnutrition_dim(combined), "malnutrition_dim")
+    return TableStore(spark).write(_plan(spark, folder).malnutrition_dim, "malnutrition_dim")
 
 
 def children_malnutrition_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Rates per country, year and indicator by exact name; written sorted."""
-    store = TableStore(spark)
-    inputs = _inputs(spark, folder)
-    combined = store.write(
-        wh.malnutrition_combined(inputs.underweight, inputs.wasting, inputs.stunting),
-        "children_malnutrition_combined",
-    )
-    seed = wh.country_dim_seed(wh.dietary_filtered(inputs.diet))
-    countries = store.write(wh.country_dim(wh.country_dim_from_index(seed, inputs.index), combined), "country_dim")
-    types = store.write(wh.malnutrition_dim(combined), "malnutrition_dim")
-    fact = wh.children_malnutrition_fact(combined, countries, types)
-    return _write_sorted(store, fact, "children_malnutrition_fact")
+    fact = _plan(spark, folder).children_malnutrition_fact
+    return _write_sorted(TableStore(spark), fact, "children_malnutrition_fact")

@@ -26,24 +26,23 @@ QUARANTINE_REPORT_SCHEMA = "table_name string, row_count bigint, quarantined big
 
 
 def _stage_all(stage: TableStore, tables: dict[str, DataFrame], already: set[str]) -> dict[str, DataFrame]:
+    """Write every table not yet staged, unsorted: staging computes each table once."""
     staged = {}
     for spec in WAREHOUSE_SCHEMA:
         df = tables[spec.name]
-        if spec.name in already:
-            staged[spec.name] = df
-        else:
-            staged[spec.name] = stage.write(sorted_load(conform_to_spec(df, spec), spec.sort_keys), spec.name)
+        staged[spec.name] = df if spec.name in already else stage.write(conform_to_spec(df, spec), spec.name)
     return staged
 
 
 def publish(store: TableStore, staged: dict[str, DataFrame]) -> None:
     """Replace the nine store tables with the staged ones, typed by their specs.
 
-    Staged facts are already range-partitioned and sorted; copying keeps each
-    file sorted and the files' key ranges disjoint.
+    Facts are sorted here, from the staged files: the range partitioner's
+    sampling pass then reads staged rows instead of recomputing the joins
+    that made them.
     """
     for spec in WAREHOUSE_SCHEMA:
-        store.write(conform_to_spec(staged[spec.name], spec), spec.name)
+        store.write(sorted_load(conform_to_spec(staged[spec.name], spec), spec.sort_keys), spec.name)
 
 
 STAGED_DIMENSIONS = {"country_dim", "region_dim", "food_dim", "malnutrition_dim"}
