@@ -299,3 +299,40 @@ k AS (SELECT country_id, year FROM t UNION SELECT country_id, year FROM g UNION
 SELECT k.country_id, k.year, t.total_kcal, g.ghi, r.stunting, r.wasting, r.underweight
 FROM k LEFT JOIN t USING (country_id, year) LEFT JOIN g USING (country_id, year) LEFT JOIN r USING (country_id, year)
 """
+
+
+def region_kcal_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Total calories per regional aggregate and year, and the change since its previous year."""
+    t = _tables(spark, folder)
+    return an.region_kcal_trends(t.region_dietary_fact, t.region_dim)
+
+
+REGION_KCAL_TRENDS_SQL = f"""
+SELECT region_id, region_name, year, total_kcal, foods, lag(year) OVER w AS previous_year,
+       total_kcal - lag(total_kcal) OVER w AS change
+FROM (SELECT region_id, year, sum(kcal_per_day) AS total_kcal, CAST(count(DISTINCT food_id) AS INTEGER) AS foods
+      FROM ({q.REGION_DIETARY_FACT}) GROUP BY region_id, year)
+JOIN ({q.REGION_DIM}) USING (region_id)
+WINDOW w AS (PARTITION BY region_id ORDER BY year)
+"""
+
+
+def protein_vs_stunting(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the cross-country correlation of protein supply with child stunting."""
+    t = _tables(spark, folder)
+    return an.protein_vs_stunting(
+        t.country_dietary_fact, t.nutrition_dim, t.children_malnutrition_fact, t.malnutrition_dim
+    )
+
+
+PROTEIN_VS_STUNTING_SQL = f"""
+WITH p AS (SELECT f.country_id, f.year, coalesce(sum(f.kcal_per_day * n.protein_per_kcal), 0.0) AS protein_g
+           FROM ({q.COUNTRY_DIETARY_FACT}) f LEFT JOIN ({q.NUTRITION_DIM}) n USING (food_id)
+           WHERE f.country_id <> '{WORLD_CODE}' GROUP BY f.country_id, f.year),
+s AS (SELECT country_id, year, rate AS stunting FROM ({q.YEARLY_RATE}) WHERE malnutrition_type = 'stunting'),
+a AS (SELECT year, count(*) AS n, avg(protein_g) AS mean_protein_g, avg(stunting) AS mean_stunting,
+             covar_pop(protein_g, stunting) AS c, var_pop(protein_g) AS vx, var_pop(stunting) AS vy
+      FROM p JOIN s USING (country_id, year) GROUP BY year)
+SELECT year, n, mean_protein_g, mean_stunting,
+       CASE WHEN n >= 3 AND vx > 0 AND vy > 0 THEN c / sqrt(vx * vy) END AS corr FROM a
+"""

@@ -393,3 +393,54 @@ def country_year_panel(
     return stacked.groupBy("country_id", "year").agg(
         *[F.max(c).alias(c) for c in ("total_kcal", "ghi", *INDICATORS)]
     )
+
+
+def region_kcal_trends(region_fact: DataFrame, regions: DataFrame) -> DataFrame:
+    """Total calories per regional aggregate and year, with the change since its previous year.
+
+    Facts are summed to one row per region and year first; the window then
+    runs per region over its years only.
+    """
+    totals = region_fact.groupBy("region_id", "year").agg(
+        F.sum("kcal_per_day").alias("total_kcal"), F.count_distinct("food_id").cast("int").alias("foods")
+    )
+    w = Window.partitionBy("region_id").orderBy("year")
+    out = totals.withColumn("previous_year", F.lag("year").over(w)).withColumn(
+        "previous_total_kcal", F.lag("total_kcal").over(w)
+    )
+    return out.join(F.broadcast(regions), "region_id").select(
+        "region_id",
+        "region_name",
+        "year",
+        "total_kcal",
+        "foods",
+        "previous_year",
+        (F.col("total_kcal") - F.col("previous_total_kcal")).alias("change"),
+    )
+
+
+def protein_vs_stunting(country_fact: DataFrame, nutrition: DataFrame, cm_fact: DataFrame, types: DataFrame) -> DataFrame:
+    """Per year, the cross-country correlation of protein supply with child stunting.
+
+    Protein grams per country-year come from macronutrient_supply; the world
+    total is left out.  NULL when fewer than three countries or either side
+    has no variance.
+    """
+    protein = countries_only(macronutrient_supply(country_fact, nutrition)).select("country_id", "year", "protein_g")
+    stunting = (
+        yearly_rates(cm_fact, types)
+        .where(F.col("malnutrition_type") == "stunting")
+        .select("country_id", "year", F.col("rate").alias("stunting"))
+    )
+    agg = protein.join(stunting, ["country_id", "year"]).groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("protein_g").alias("mean_protein_g"),
+        F.avg("stunting").alias("mean_stunting"),
+        F.covar_pop("protein_g", "stunting").alias("_cov"),
+        F.var_pop("protein_g").alias("_vx"),
+        F.var_pop("stunting").alias("_vy"),
+    )
+    ok = (F.col("n") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    return agg.select(
+        "year", "n", "mean_protein_g", "mean_stunting", F.when(ok, F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("corr")
+    )
