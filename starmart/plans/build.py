@@ -45,7 +45,7 @@ def publish(store: TableStore, staged: dict[str, DataFrame]) -> None:
         store.write(sorted_load(conform_to_spec(staged[spec.name], spec), spec.sort_keys), spec.name)
 
 
-STAGED_DIMENSIONS = {"country_dim", "region_dim", "food_dim", "malnutrition_dim"}
+STAGED_DIMENSIONS = wh.STAGED_DIMENSIONS
 
 
 def build_warehouse(inputs: wh.RawInputs, store: TableStore, stage: TableStore | None = None) -> DataFrame:

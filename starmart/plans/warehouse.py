@@ -283,9 +283,12 @@ class WarehousePlan:
         self.cache_dimensions = cache_dimensions
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Stage a reused table to files, or else cache it (dimensions are small and
-        deterministic, so a lost cached block is recomputed to the same rows)."""
-        if self.stage is not None:
+        """Stage a published dimension to files, or else cache a reused table.
+
+        Cached tables are small and deterministic, so a lost cached block is
+        recomputed to the same rows.
+        """
+        if self.stage is not None and name in STAGED_DIMENSIONS:
             return self.stage.write(df, name)
         return df.cache() if self.cache_dimensions and name in CACHED_DIMENSIONS else df
 
@@ -363,6 +366,9 @@ class WarehousePlan:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
 
+# Published dimensions, written to the staging folder during a build.
+STAGED_DIMENSIONS = frozenset({"food_dim", "region_dim", "country_dim", "malnutrition_dim"})
+
 # Small tables that several facts and checks read; cached when not staged.
 CACHED_DIMENSIONS = frozenset(
     {"food_dim", "region_dim", "country_dim_seed", "country_dim_from_index", "country_dim", "malnutrition_dim"}
