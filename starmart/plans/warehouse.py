@@ -31,6 +31,7 @@ from starmart.operators.dimensions import (
     surrogate_keys,
 )
 from starmart.operators.reshape import (
+    drop_columns,
     filter_min_year,
     split_on_null_key,
     union_distinct,
@@ -96,7 +97,7 @@ def landing_inputs(spark: SparkSession, folder: str) -> LandingInputs:
 def dietary_filtered(diet: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """Diet rows from ``first_year`` on, without the miscellaneous group."""
     kept = filter_min_year(diet, "year", first_year)
-    return kept.select(*ENTITY, *[c for c in RETAINED_FOODS if c != DROPPED_MEASURE])
+    return drop_columns(kept.select(*ENTITY, *RETAINED_FOODS, DROPPED_MEASURE), [DROPPED_MEASURE])
 
 
 def any_food_value(df: DataFrame) -> Column:

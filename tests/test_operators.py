@@ -197,3 +197,19 @@ def test_export_by_year_reads_back_one_year(spark, sf0001):
     year = whole.select(F.min("year")).first()[0]
     one = spark.read.parquet(f"{path}/year={year}")
     assert one.count() == whole.where(F.col("year") == year).count()
+
+
+def test_catalog_table_operators(spark, tmp_path):
+    from starmart.operators.tables import WAREHOUSE_SCHEMA, append_named, create_schema, replace_table, reset_schema
+
+    names = create_schema(spark, WAREHOUSE_SCHEMA, str(tmp_path / "schema"), "schema_test")
+    assert len(names) == 9
+    assert spark.table("schema_test.food_dim").count() == 0
+    rows = spark.createDataFrame([("wheat", 1)], "a string, b int")
+    append_named(rows, "schema_test.food_dim", ["food_name", "food_id"])
+    assert [tuple(r) for r in spark.table("schema_test.food_dim").collect()] == [(1, "wheat")]
+    reset_schema(spark, WAREHOUSE_SCHEMA, "schema_test")
+    assert not spark.catalog.tableExists("schema_test.food_dim")
+    replaced = replace_table(spark, rows, "replaced_table_test", str(tmp_path / "replaced"))
+    replaced = replace_table(spark, rows.union(rows), "replaced_table_test", str(tmp_path / "replaced"))
+    assert replaced.count() == 2
