@@ -139,3 +139,37 @@ def test_entity_resolution_joins_spellings_and_codes(spark):
     dor = {out[("dietary_composition", "D\u00f6rv\u00e9\u00f1k\u00e1")]["area_id"], out[("global_hunger_index", decomposed)]["area_id"]}
     assert len(dor) == 1
     assert out[("stunting_children", "Elsewhere")]["area_id"] not in ruv | dor
+
+
+def test_kmeans_on_landing_data_equals_numpy(spark, sf0001):
+    plan = wh.WarehousePlan(wh.landing_inputs(spark, sf0001))
+    points = dv.diet_share_points(plan.country_dietary_fact)
+    pdf = points.toPandas()
+    pdf["_key"] = [(c.encode("utf-8"), y) for c, y in zip(pdf.country_id, pdf.year)]
+    pdf = pdf.sort_values("_key").reset_index(drop=True)
+    P = np.stack(pdf.p.values)
+    centres = [P[0]]
+    while len(centres) < 8:
+        d = np.min([((P - c) ** 2).sum(1) for c in centres], axis=0)
+        centres.append(P[np.flatnonzero(d == d.max())[0]])
+    C = np.asarray(centres)
+    assign = None
+    for _ in range(100):
+        new = ((P[:, None, :] - C[None]) ** 2).sum(2).argmin(1)
+        if assign is not None and (new == assign).all():
+            break
+        assign = new
+        for j in range(8):
+            if (assign == j).any():
+                C[j] = P[assign == j].mean(0)
+    final = ((P[:, None, :] - C[None]) ** 2).sum(2)
+    nearest = final.argmin(1)
+    expected = {
+        (c, y): (int(k), float(np.sqrt(final[i, k])))
+        for i, (c, y, k) in enumerate(zip(pdf.country_id, pdf.year, nearest))
+    }
+    got = dv.kmeans_clusters(points).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        cluster, distance = expected[(r["country_id"], r["year"])]
+        assert r["cluster"] == cluster and abs(r["distance"] - distance) < 1e-9
