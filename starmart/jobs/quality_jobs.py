@@ -128,8 +128,8 @@ def append_positional(spark: SparkSession, folder: str) -> DataFrame:
     """Insert nutrition rows by position (food_id, fat, carbs, protein) into a typed nutrition_dim.
 
     The target declares protein, carbs, fat, so protein_per_kcal receives fat
-    and fat_per_kcal receives protein.  This reproduces the legacy load for
-    comparison; the warehouse itself binds columns by name.
+    and fat_per_kcal receives protein.  It shows what a load by position does
+    to this table; the warehouse itself binds columns by name.
     """
     inputs = wh.landing_inputs(spark, folder)
     foods = wh.food_dim(wh.dietary_filtered(inputs.diet))
@@ -138,7 +138,7 @@ def append_positional(spark: SparkSession, folder: str) -> DataFrame:
         "food_id", "fat_per_kcal", "carbs_per_kcal", "protein_per_kcal"
     )
     store = TableStore(spark).staging("positional-insert")
-    table = create_table(spark, SPECS_BY_NAME["nutrition_dim"], store.path("nutrition_dim"), "starmart_legacy")
+    table = create_table(spark, SPECS_BY_NAME["nutrition_dim"], store.path("nutrition_dim"), "starmart_positional")
     insert_by_position(rows, table)
     return spark.table(table)
 
