@@ -48,12 +48,15 @@ def surrogate_keys(
     Strings order by UTF-8 bytes.  The ids depend only on the member set, never
     on partitioning or row order.  ``members_bound`` states a proven upper
     bound on the member count (for example a fixed list of foods); without it
-    the members are counted first to choose the numbering method.
+    the members are cached and counted first to choose the numbering method.
     """
     keys = [natural_key] if isinstance(natural_key, str) else list(natural_key)
     others = [c for c in members.columns if c not in keys]
     bound = members_bound
     if bound is None or bound > SINGLE_TASK_MEMBER_LIMIT:
+        # Counting materialises the distinct members once; numbering then reads
+        # them from the cache instead of scanning the input a second time.
+        members = members.cache()
         bound = members.count()
     if bound <= SINGLE_TASK_MEMBER_LIMIT:
         numbered = members.withColumn(
