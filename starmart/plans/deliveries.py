@@ -152,6 +152,10 @@ def exact_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _stack(parts)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every column.
 
@@ -159,32 +163,25 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     and the distinct counts come from one stacked (position, value) table:
     values are compared as text (doubles first normalised so that -0.0
     equals 0.0), de-duplicated map-side, then counted per position.  This is
-    a single shuffle however many columns the table has.
+    a single shuffle however many columns the table has.  Expressions are
+    given as SQL text, one call per step whatever the column count.
     """
     parts = []
     for name, df in tables.items():
         cols = df.columns
-        counts = df.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(cols)],
-        )
-        nn = counts.select(
+        counts = df.selectExpr("count(1) AS _rows", *[f"count({_quoted(c)}) AS _nn{i}" for i, c in enumerate(cols)])
+        nn = counts.selectExpr(
             "_rows",
-            F.inline(
-                F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(f"_nn{i}").alias("nn")) for i in range(len(cols))])
-            ),
+            "inline(array(" + ", ".join(f"struct({i + 1} AS position, _nn{i} AS nn)" for i in range(len(cols))) + "))",
         )
 
-        def as_text(c: str) -> Column:
-            value = F.col(f"`{c}`")
+        def as_text(c: str) -> str:
             if df.schema[c].dataType.simpleString() in ("double", "float"):
-                value = value + F.lit(0.0)
-            return value.cast("string")
+                return f"CAST({_quoted(c)} + 0.0D AS STRING)"
+            return f"CAST({_quoted(c)} AS STRING)"
 
-        stacked = df.select(
-            F.inline(
-                F.array(*[F.struct(F.lit(i + 1).alias("position"), as_text(c).alias("v")) for i, c in enumerate(cols)])
-            )
+        stacked = df.selectExpr(
+            "inline(array(" + ", ".join(f"struct({i + 1} AS position, {as_text(c)} AS v)" for i, c in enumerate(cols)) + "))"
         )
         distinct = (
             stacked.where(F.col("v").isNotNull())
@@ -221,10 +218,8 @@ def raw_quality_quarantine(tables: Mapping[str, DataFrame]) -> DataFrame:
             ("empty_code", F.col("Code") == F.lit("")),
         ]
         if name == DIET_TABLE:
-            negative = F.lit(False)
-            for m in DIET_MEASURES:
-                negative = negative | F.coalesce(F.col(m.landing_column) < 0, F.lit(False))
-            rules.append(("negative_kcal", negative))
+            negative = " OR ".join(f"coalesce({m.landing_column} < 0, false)" for m in DIET_MEASURES)
+            rules.append(("negative_kcal", F.expr(negative)))
         else:
             value = F.col(measure_column(name))
             bad_range = (value < 0) | (value > 100)
