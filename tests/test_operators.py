@@ -213,3 +213,11 @@ def test_catalog_table_operators(spark, tmp_path):
     replaced = replace_table(spark, rows, "replaced_table_test", str(tmp_path / "replaced"))
     replaced = replace_table(spark, rows.union(rows), "replaced_table_test", str(tmp_path / "replaced"))
     assert replaced.count() == 2
+
+
+def test_distributed_dense_ids_on_many_members(spark, monkeypatch):
+    members = spark.range(0, 5000).select(F.format_string("K%05d", (F.col("id") * 7919) % 5000).alias("code"))
+    monkeypatch.setattr(dimensions, "SINGLE_TASK_MEMBER_LIMIT", 10)
+    got = surrogate_keys(members.repartition(9), "code", "code_id", id_type="bigint")
+    rows = sorted((r["code"], r["code_id"]) for r in got.collect())
+    assert [i for _, i in rows] == list(range(1, 5001))

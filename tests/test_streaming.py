@@ -75,3 +75,16 @@ def test_loads_per_day_counts_late_files(spark, tmp_path):
         st.run_available(st.start_loads_per_day_stream(streams, out, ckpt))
     got = {(str(r["window_start"]), r["rows"], r["files"]) for r in st.loads_per_day(spark.read.parquet(out)).collect()}
     assert got == {("2021-05-01 00:00:00", 3, 1), ("2020-05-01 00:00:00", 2, 1)}
+
+
+def test_replayed_snapshot_batch_gives_the_same_state(spark, tmp_path):
+    schema = LANDING_SCHEMAS["dietary_composition"]
+    waves = _diet_rows()
+    snapshot = st.VersionedSnapshot(spark, str(tmp_path / "snap"), ["country_name", "country_id", "year"])
+    batches = [st.diet_upsert_rows(spark.createDataFrame(rows, schema)) for rows in waves]
+    for i, batch in enumerate(batches):
+        snapshot.merge(batch, i)
+    before = sorted(map(tuple, snapshot.read().collect()))
+    snapshot.merge(batches[1], 1)
+    snapshot.merge(batches[2], 2)
+    assert sorted(map(tuple, snapshot.read().collect())) == before
