@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from starmart.llm.words import byte_hashes, text_bytes
 
 # Bytes of text encoded at a time; the more there are, the more pieces repeat.
-ENCODE_BYTES = 16 << 20
+ENCODE_BYTES = 6 << 20
 # Distinct pieces are encoded many to a call, with a fence around a mark between them.
 MARK = "\x01"
 FENCE = f"\n{MARK}\n"
