@@ -18,17 +18,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with a null end is ignored.  Each round's edges go to the shared checkpoint
     folder, so a lost executor costs one round at most.
     """
-    ordered = edges.where("src <> dst").select(
+    ordered = edges.where("src is not null and dst is not null").select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     )
-    alone = edges.where("src = dst").select(F.col("src").alias("node"), F.col("src").alias("component"))
-    links = reliable_checkpoint(ordered.distinct())
+    given = reliable_checkpoint(ordered.distinct())
+    links = given.where("src <> dst")
     before = None
     while (now := _signature(links)) != before:
         before = now
         links = reliable_checkpoint(_link_smaller(_link_larger(links)))
     roots = links.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
     members = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    alone = given.where("src = dst").select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return members.unionByName(roots).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
 
 
