@@ -49,7 +49,7 @@ def _write_sorted(store: TableStore, df: DataFrame, name: str) -> DataFrame:
 
 
 # Each job writes only the table it is named for; the dimensions it needs are
-# planned (and cached) from the same landing folder.
+# planned from the same landing folder.
 
 
 def dietary_filtered(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Dimension operators: member extraction, dense surrogate keys, key resolution.
 
-Dense ids 1..N in natural-key order need a global order.  A dimension whose
-member count is within ``SINGLE_TASK_MEMBER_LIMIT`` is numbered by one
-``row_number`` task (foods, regions, indicator types).  A larger one is
-numbered without a single-task window: members are range-partitioned and
+Dense ids 1..N in natural-key order need a global order.  Members of a fixed
+list (foods, indicator types) are numbered by one ``row_number`` task.  All
+others are numbered without a single-task window: they are range-partitioned and
 sorted, each partition numbers its rows locally, and a per-partition offset
 table (one row per partition) is added.  The ranged members are checkpointed
 to the shared checkpoint folder first so that partition bounds stay fixed
@@ -19,18 +18,10 @@ from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
 
-# Largest dimension numbered by a single task; beyond it numbering is distributed.
-SINGLE_TASK_MEMBER_LIMIT = 2_000_000
-
 # Bits below the partition index in monotonically_increasing_id().
 _ROW_BITS = 33
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of one column (partial then final hash aggregate)."""
-    return df.select(column).distinct()
-
-
 def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct tuples of ``columns``; a code with two names gives two rows."""
     return df.select(*columns).distinct()
@@ -41,24 +32,17 @@ def surrogate_keys(
     natural_key: str | Sequence[str],
     id_name: str,
     id_type: str = "int",
-    members_bound: int | None = None,
+    fixed_list: bool = False,
 ) -> DataFrame:
     """Number distinct ``members`` 1..N in ascending natural-key order.
 
     Strings order by UTF-8 bytes.  The ids depend only on the member set, never
-    on partitioning or row order.  ``members_bound`` states a proven upper
-    bound on the member count (for example a fixed list of foods); without it
-    the members are cached and counted first to choose the numbering method.
+    on partitioning or row order.  ``fixed_list`` says that the members come from
+    a list in the code, such as that of the foods, and cannot grow with the data.
     """
     keys = [natural_key] if isinstance(natural_key, str) else list(natural_key)
     others = [c for c in members.columns if c not in keys]
-    bound = members_bound
-    if bound is None or bound > SINGLE_TASK_MEMBER_LIMIT:
-        # Counting materialises the distinct members once; numbering then reads
-        # them from the cache instead of scanning the input a second time.
-        members = members.cache()
-        bound = members.count()
-    if bound <= SINGLE_TASK_MEMBER_LIMIT:
+    if fixed_list:
         numbered = members.withColumn(
             id_name, F.row_number().over(Window.orderBy(*[F.col(k).asc() for k in keys]))
         )
@@ -92,41 +76,6 @@ def _distributed_dense_ids(members: DataFrame, keys: list[str], id_name: str) ->
     )
 
 
-def join_on(df: DataFrame, dim: DataFrame, left: str, right: str) -> DataFrame:
-    """Inner equi-join on differently named columns."""
-    return df.join(dim, df[left] == dim[right], "inner")
-
-
-def join_using(df: DataFrame, dim: DataFrame, columns: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join on shared columns; unmatched and NULL keys drop out."""
-    return df.join(dim, [columns] if isinstance(columns, str) else list(columns), "inner")
-
-
-def resolve_keys(
-    df: DataFrame,
-    lookups: Sequence[tuple[DataFrame, str, str]],
-    keep: Sequence[str],
-) -> DataFrame:
-    """Swap natural names for ids across several dimensions.
-
-    Each lookup is (dimension, natural column shared with ``df``, id column).
-    Rows that match no member of some dimension drop out; use
-    ``unresolved_rows`` for them.  The join method is left to Spark: a
-    dimension below the broadcast threshold is broadcast (decided again at run
-    time by adaptive execution), a larger one is joined by shuffle, with
-    skewed partitions split.
-    """
-    out = df
-    for dim, natural, id_col in lookups:
-        out = out.join(dim.select(natural, id_col), natural, "inner")
-    return out.select(*keep)
-
-
-def unresolved_rows(df: DataFrame, dim: DataFrame, natural: str) -> DataFrame:
-    """Rows of ``df`` whose ``natural`` value matches no member of ``dim``."""
-    return df.join(dim.select(natural), natural, "left_anti")
-
-
 def extend_dimension(dim: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Existing members plus distinct ``columns`` tuples of ``source`` whose key is unseen.
 

@@ -408,7 +408,7 @@ def region_kcal_trends(region_fact: DataFrame, regions: DataFrame) -> DataFrame:
     out = totals.withColumn("previous_year", F.lag("year").over(w)).withColumn(
         "previous_total_kcal", F.lag("total_kcal").over(w)
     )
-    return out.join(F.broadcast(regions), "region_id").select(
+    return out.join(regions, "region_id").select(
         "region_id",
         "region_name",
         "year",

@@ -8,9 +8,7 @@ area.  A name with two codes joins both codes into one area, and a code
 delivered under a new name joins that name, so renamed and re-coded entries
 resolve together.
 
-Components come from iterative minimum-label propagation over edge
-DataFrames.  Every round checkpoints its labels, which keeps lineage short
-and lets a lost executor resume from the last round.
+A blank code is no code and a blank name no name: neither joins anything.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.names import normalized_name
+from starmart.operators.components import connected_components
 from starmart.operators.dimensions import surrogate_keys
 
 
@@ -35,27 +34,6 @@ def name_key(entity_normalised):
     return F.regexp_replace(entity_normalised, r"^former ", "")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """(node, component) where component is the least node reachable from ``node``."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        updated = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def resolve_entities(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per stored (table, entity, code): its area id, name key and area codes."""
     stored = _stack(
@@ -63,9 +41,11 @@ def resolve_entities(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     names = stored.select("Entity").distinct().withColumn("_key", name_key(normalized_name(F.col("Entity"))))
     keyed = stored.join(names, "Entity")
-    name_node = F.concat(F.lit("n:"), F.col("_key"))
-    code_node = F.concat(F.lit("c:"), F.col("Code"))
-    edges = keyed.select(name_node.alias("src"), F.coalesce(code_node, name_node).alias("dst")).distinct()
+    named = F.when(F.trim("_key") != "", F.concat(F.lit("n:"), F.col("_key")))
+    coded = F.when(F.trim("Code") != "", F.concat(F.lit("c:"), F.col("Code")))
+    # Rows with neither stay together as the one unnamed area.
+    name_node = F.coalesce(named, coded, F.lit("n:"))
+    edges = keyed.select(name_node.alias("src"), F.coalesce(coded, name_node).alias("dst")).distinct()
     components = connected_components(edges)
     areas = surrogate_keys(components.select("component").distinct(), "component", "area_id", id_type="bigint")
     node_area = components.join(areas, "component").select("node", "area_id")
@@ -73,7 +53,7 @@ def resolve_entities(tables: Mapping[str, DataFrame]) -> DataFrame:
         node_area.where(F.col("node").startswith("c:"))
         .groupBy("area_id")
         .agg(
-            F.min(F.substring("node", 3, 1 << 20)).alias("area_code"),
+            F.min(F.expr("substring(node, 3)")).alias("area_code"),
             F.count(F.lit(1)).alias("n_codes"),
         )
     )

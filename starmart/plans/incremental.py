@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +27,7 @@ from starmart.foods import ENTITY_TABLES
 from starmart.plans import warehouse as wh
 from starmart.plans.build import build_warehouse
 from starmart.sources import landing
-from starmart.store import TableStore
+from starmart.store import TableStore, path_missing
 
 LOG_SCHEMA = "table_name string, source_file string, loaded_at timestamp, batch long"
 
@@ -55,7 +56,9 @@ class IncrementalRefresh:
     def processed(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def delivered_files(self) -> DataFrame:
@@ -86,10 +89,13 @@ class IncrementalRefresh:
 
     def apply_batch(self, files: list[tuple[str, str, object]], batch: int) -> None:
         for table in ENTITY_TABLES:
-            names = [f for t, f, _ in files if t == table]
-            if not names:
+            own = [(f, loaded) for t, f, loaded in files if t == table]
+            if not own:
                 continue
-            rows = landing.read_landing(self.spark, self.landing_dir, table).where(F.col("source_file").isin(names))
+            # A file may be delivered again later under the same name.
+            taken = self.spark.createDataFrame(own, "source_file string, loaded_at timestamp")
+            rows = landing.read_landing(self.spark, self.landing_dir, table).where(F.col("source_file").isin([f for f, _ in own]))
+            rows = rows.join(taken, ["source_file", "loaded_at"], "left_semi")
             rows.write.mode("overwrite").parquet(f"{self.raw_path(table)}/batch={batch}")
         log = self.spark.createDataFrame(
             [(t, f, ts, batch) for t, f, ts in files], LOG_SCHEMA

@@ -23,6 +23,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.store import TableStore
 from starmart.foods import DROPPED_MEASURE, FOOD_LABELS, RETAINED_FOODS
 from starmart.functions.labels import clean_food_name
 from starmart.operators.dimensions import (
@@ -124,7 +125,7 @@ def food_dim(filtered: DataFrame) -> DataFrame:
         .where(F.col("n") > 0)
         .select("food_name")
     )
-    return surrogate_keys(present, "food_name", "food_id", members_bound=len(RETAINED_FOODS))
+    return surrogate_keys(present, "food_name", "food_id", fixed_list=True)
 
 
 def region_dim(filtered: DataFrame) -> DataFrame:
@@ -228,7 +229,7 @@ def country_dim(from_index: DataFrame, combined: DataFrame) -> DataFrame:
 
 def malnutrition_dim(combined: DataFrame) -> DataFrame:
     types = combined.select("malnutrition_type").distinct()
-    return surrogate_keys(types, "malnutrition_type", "malnutrition_id", members_bound=3)
+    return surrogate_keys(types, "malnutrition_type", "malnutrition_id", fixed_list=True)
 
 
 def children_malnutrition_fact(combined: DataFrame, countries: DataFrame, types: DataFrame) -> DataFrame:
@@ -278,20 +279,24 @@ class WarehousePlan:
     shuffle join.
     """
 
-    def __init__(self, inputs: RawInputs, stage=None, cache_dimensions: bool = True):
+    def __init__(self, inputs: RawInputs, stage=None, stage_dimensions: bool = True):
         self.inputs = inputs
         self.stage = stage
-        self.cache_dimensions = cache_dimensions
+        self.stage_dimensions = stage_dimensions
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Stage a published dimension to files, or else cache a reused table.
+        """Write a published or reused dimension to files of this plan's own.
 
-        Cached tables are small and deterministic, so a lost cached block is
-        recomputed to the same rows.
+        A plan made after new deliveries then sees them, whatever ran before in
+        the session, and Spark knows the dimension's real size.
         """
         if self.stage is not None and name in STAGED_DIMENSIONS:
             return self.stage.write(df, name)
-        return df.cache() if self.cache_dimensions and name in CACHED_DIMENSIONS else df
+        return self._shared.write(df, name) if self.stage_dimensions and name in SHARED_DIMENSIONS else df
+
+    @cached_property
+    def _shared(self) -> TableStore:
+        return TableStore(self.inputs.diet.sparkSession).staging("dimensions")
 
     @cached_property
     def filtered(self) -> DataFrame:
@@ -326,12 +331,6 @@ class WarehousePlan:
     def malnutrition_dim(self) -> DataFrame:
         return self._keep(malnutrition_dim(self.malnutrition_combined), "malnutrition_dim")
 
-    def release(self) -> None:
-        """Drop cached dimensions once the caller has finished with the plan."""
-        for name in CACHED_DIMENSIONS:
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
     @cached_property
     def nutrients_cleaned(self) -> DataFrame:
         return nutrients_cleaned(self.inputs.nutrients)
@@ -370,8 +369,8 @@ class WarehousePlan:
 # Published dimensions, written to the staging folder during a build.
 STAGED_DIMENSIONS = frozenset({"food_dim", "region_dim", "country_dim", "malnutrition_dim"})
 
-# Small tables that several facts and checks read; cached when not staged.
-CACHED_DIMENSIONS = frozenset(
+# Small tables that several facts and checks read.
+SHARED_DIMENSIONS = frozenset(
     {"food_dim", "region_dim", "country_dim_seed", "country_dim_from_index", "country_dim", "malnutrition_dim"}
 )
 

@@ -5,7 +5,8 @@ header.  ``csv_header_scan`` therefore declares a field for every column of
 the file, in file order, named by the exact header text, and asks Spark to
 verify the header against it (``enforceSchema=false``): a file without the
 expected header stops the job instead of losing its first row.  ``FAILFAST``
-stops the job on a row with the wrong number of fields.  Declared types keep
+stops the job on a row with the wrong number of fields, for which every column
+must be parsed, needed or not (``columnPruning=false``).  Declared types keep
 the scan free of a sampling pass and let numeric filters reach it.
 """
 
@@ -32,6 +33,7 @@ def csv_header_scan(
     return (
         spark.read.option("header", True)
         .option("enforceSchema", False)
+        .option("columnPruning", False)
         .option("mode", "FAILFAST")
         .option("sep", sep)
         .option("quote", '"')

@@ -8,7 +8,6 @@ selection reaches the Parquet scan, so unused columns are never read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -118,14 +117,6 @@ def raw_prevalence(spark: SparkSession, folder: str, kind: str, lineage: bool =
     return project_rename(read_landing(spark, folder, table), mapping)
 
 
-def entity_rows(spark: SparkSession, folder: str, table: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Entity, Code, Year, lineage (and ``extra`` columns) of an entity table, tagged by table."""
-    df = read_landing(spark, folder, table)
-    return df.select(
-        F.lit(table).alias("table_name"), "Entity", "Code", "Year", *LINEAGE_COLUMNS, *extra
-    )
-
-
 def measure_column(table: str) -> str:
     """The single measure column of an index or prevalence landing table."""
     if table == INDEX_TABLE:

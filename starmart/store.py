@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 from starmart.session import scratch_folder, warehouse_root
 
 
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class TableStore:
     """Named Parquet tables under ``root`` (default: ``<warehouse dir>/starmart``)."""
 
@@ -45,13 +50,6 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
-
     def staging(self, purpose: str) -> "TableStore":
         """A store in a fresh folder under the shared checkpoint folder."""
         return TableStore(self.spark, scratch_folder(self.spark, purpose))

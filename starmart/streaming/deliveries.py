@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,7 @@ from starmart.operators.reshape import filter_min_year, project_rename
 from starmart.operators.snapshot import latest_per_key
 from starmart.plans import warehouse as wh
 from starmart.sources.landing import LANDING_SCHEMAS, LINEAGE_COLUMNS, diet_renames
+from starmart.store import path_missing
 
 LINEAGE = tuple(LINEAGE_COLUMNS)
 
@@ -97,7 +99,9 @@ class VersionedSnapshot:
     def latest_version(self, before: int | None = None) -> int | None:
         try:
             log = self.spark.read.schema("batch_id long").parquet(self.commits)
-        except Exception:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return None
         if before is not None:
             log = log.where(F.col("batch_id") < before)

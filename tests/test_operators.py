@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.labels import clean_food_name, replace_tokens, trim_labels
 from starmart.functions.names import normalize_name_text
-from starmart.operators import dimensions
 from starmart.operators.dimensions import extend_dimension, surrogate_keys
 from starmart.operators.quality import check_foreign_key, check_not_null, check_primary_key
 from starmart.operators.reshape import union_distinct, unpivot_labelled, zip_unnest
@@ -71,12 +70,11 @@ def test_extend_dimension_excludes_null_and_keeps_existing(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_dense_ids_distributed_equal_single_task(spark, monkeypatch, partitions):
+def test_dense_ids_distributed_equal_single_task(spark, partitions):
     # Invented codes; the empty string and mixed case are codes too.
     codes = ["", "B", "a", "ZZ_TOTAL", "C-1", "b", "Ä", "AA"]
     members = spark.createDataFrame([(c,) for c in codes], "country_id string").repartition(partitions)
-    single = surrogate_keys(members, "country_id", "area_id", id_type="bigint")
-    monkeypatch.setattr(dimensions, "SINGLE_TASK_MEMBER_LIMIT", 0)
+    single = surrogate_keys(members, "country_id", "area_id", id_type="bigint", fixed_list=True)
     spread = surrogate_keys(members, "country_id", "area_id", id_type="bigint")
     expected = [(i + 1, c) for i, c in enumerate(sorted(codes, key=lambda s: s.encode("utf-8")))]
     assert sorted(tuple(r) for r in single.collect()) == expected
@@ -215,9 +213,8 @@ def test_catalog_table_operators(spark, tmp_path):
     assert replaced.count() == 2
 
 
-def test_distributed_dense_ids_on_many_members(spark, monkeypatch):
+def test_distributed_dense_ids_on_many_members(spark):
     members = spark.range(0, 5000).select(F.format_string("K%05d", (F.col("id") * 7919) % 5000).alias("code"))
-    monkeypatch.setattr(dimensions, "SINGLE_TASK_MEMBER_LIMIT", 10)
     got = surrogate_keys(members.repartition(9), "code", "code_id", id_type="bigint")
     rows = sorted((r["code"], r["code_id"]) for r in got.collect())
     assert [i for _, i in rows] == list(range(1, 5001))
