@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.staging import staged
 from starmart.llm.words import LOWER, passes, split_words
 from starmart.session import reliable_checkpoint
 
@@ -126,7 +127,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], telling: Seq
     keyed = parted.withColumn("names", key)
     addresses = reliable_checkpoint(keyed.groupBy("names").agg(F.count(F.lit(1)).alias("n")))
     named = addresses.where("names <> ''").select("names", "n", F.explode(F.split("names", " ")).alias("name"))
-    words = named.join(split_names(named.select("name").distinct(), word_counts(pages)), "name").select("names", "n", F.explode("words").alias("word"))
+    words = named.join(split_names(named.select("name").distinct(), staged(word_counts(pages), "word-counts")), "name").select("names", "n", F.explode("words").alias("word"))
     marked = words.groupBy("names").agg(F.max(F.col("word").isin(*telling)).alias("unwanted"))
     tokens = reliable_checkpoint(words.join(marked, "names"))
 
