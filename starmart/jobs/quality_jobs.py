@@ -151,9 +151,7 @@ FROM ({sqlparts.NUTRIENTS_CLEANED}) n JOIN ({sqlparts.FOOD_DIM}) f USING (food_n
 
 def export_facts_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Write the country diet fact into one subfolder per year, replacing any earlier export."""
-    inputs = wh.landing_inputs(spark, folder)
-    filtered = wh.dietary_filtered(inputs.diet)
-    fact = wh.country_dietary_fact(filtered, wh.country_dim_seed(filtered), wh.food_dim(filtered))
+    fact = _warehouse(spark, folder).country_dietary_fact
     store = TableStore(spark)
     name = "exports/country_dietary_fact_by_year"
     # Range partitions keep each year's rows in few contiguous tasks (few files per

@@ -110,7 +110,9 @@ def ghi_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def malnutrition_combined(spark: SparkSession, folder: str) -> DataFrame:
     """The three prevalence sources tagged by type, exact repeats removed; table children_malnutrition_combined."""
-    return TableStore(spark).write(_plan(spark, folder).malnutrition_combined, "children_malnutrition_combined")
+    inputs = wh.landing_inputs(spark, folder)
+    combined = wh.malnutrition_combined(inputs.underweight, inputs.wasting, inputs.stunting)
+    return TableStore(spark).write(combined, "children_malnutrition_combined")
 
 
 def country_dim(spark: SparkSession, folder: str) -> DataFrame:

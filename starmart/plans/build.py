@@ -4,8 +4,8 @@ Dimensions and facts are first written to a fresh staging folder under the
 shared checkpoint folder.  Validation reads the staged tables, so each table is
 computed once, a lost executor recomputes from staged files rather than from
 the raw input, and the joins that build facts see each staged dimension's
-real size.  Only when every check passes are the staged tables copied to the
-store; otherwise the previous tables stay as they were.  Identifiers follow
+real size.  Only when every check passes are the staged tables published to the
+store, as one version; otherwise the previous tables stay as they were.  Identifiers follow
 natural-key order, so a rerun on the same input writes identical tables.
 """
 
@@ -25,27 +25,28 @@ REPORT_SCHEMA = "table_name string, row_count bigint, violations bigint, publish
 QUARANTINE_REPORT_SCHEMA = "table_name string, row_count bigint, quarantined bigint, published boolean"
 
 
-def _stage_all(stage: TableStore, tables: dict[str, DataFrame], already: set[str]) -> dict[str, DataFrame]:
+# Dimensions that a plan has written to the staging folder by the time it is asked for its tables.
+STAGED = frozenset({"food_dim", "region_dim", "country_dim", "malnutrition_dim"})
+
+
+def _stage_all(stage: TableStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write every table not yet staged, unsorted: staging computes each table once."""
     staged = {}
     for spec in WAREHOUSE_SCHEMA:
         df = tables[spec.name]
-        staged[spec.name] = df if spec.name in already else stage.write(conform_to_spec(df, spec), spec.name)
+        staged[spec.name] = df if spec.name in STAGED else stage.write(conform_to_spec(df, spec), spec.name)
     return staged
 
 
-def publish(store: TableStore, staged: dict[str, DataFrame]) -> None:
-    """Replace the nine store tables with the staged ones, typed by their specs.
+def publish(store: TableStore, staged: dict[str, DataFrame], reports: dict[str, DataFrame] | None = None) -> None:
+    """Publish the nine staged tables, typed by their specs, and any ``reports`` on them as one version.
 
     Facts are sorted here, from the staged files: the range partitioner's
     sampling pass then reads staged rows instead of recomputing the joins
     that made them.
     """
-    for spec in WAREHOUSE_SCHEMA:
-        store.write(sorted_load(conform_to_spec(staged[spec.name], spec), spec.sort_keys), spec.name)
-
-
-STAGED_DIMENSIONS = wh.STAGED_DIMENSIONS
+    tables = {s.name: sorted_load(conform_to_spec(staged[s.name], s), s.sort_keys) for s in WAREHOUSE_SCHEMA}
+    store.publish(tables | (reports or {}))
 
 
 def build_warehouse(inputs: wh.RawInputs, store: TableStore, stage: TableStore | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def build_warehouse(inputs: wh.RawInputs, store: TableStore, stage: TableStore |
     spark = store.spark
     stage = stage or store.staging("warehouse-build")
     plan = wh.WarehousePlan(inputs, stage)
-    staged = _stage_all(stage, plan.tables(), STAGED_DIMENSIONS)
+    staged = _stage_all(stage, plan.tables())
     store.write(plan.rejects, "warehouse_rejects")
     summary = violation_summary(staged).collect()
     clean = all(r["violations"] == 0 for r in summary)
@@ -105,26 +106,20 @@ def build_warehouse_quarantined(
 
     NULL scores and rates are quarantined; every code with several names and
     then every name with several codes leave the country dimension; source
-    rows whose names then match no country become rejects.  The remaining
-    tables pass every check and are published.
+    rows, those of the diet included, whose names then match no country become
+    rejects.  The remaining tables pass every check and are published together
+    with ``warehouse_quarantine`` and ``warehouse_rejects``.
     """
     spark = store.spark
     stage = stage or store.staging("warehouse-build-quarantined")
-    filtered = wh.dietary_filtered(inputs.diet)
-    foods = stage.write(wh.food_dim(filtered), "food_dim")
-    regions = stage.write(wh.region_dim(filtered), "region_dim")
-    seed = stage.write(wh.country_dim_seed(filtered), "country_dim_seed")
-    from_index = stage.write(wh.country_dim_from_index(seed, inputs.index), "country_dim_from_index")
-    combined = stage.write(
-        wh.malnutrition_combined(inputs.underweight, inputs.wasting, inputs.stunting), "malnutrition_combined"
-    )
-    all_countries = stage.write(wh.country_dim(from_index, combined), "country_dim_unchecked")
-    kept, removed = _ambiguous_removed(all_countries)
-    countries = stage.write(kept, "country_dim")
+    plan = wh.WarehousePlan(inputs, stage)
+    foods, regions, types = plan.food_dim, plan.region_dim, plan.malnutrition_dim
+    seed, from_index, combined = plan.country_dim_seed, plan.country_dim_from_index, plan.malnutrition_combined
+    kept, removed = _ambiguous_removed(plan.country_dim)
+    countries = stage.write(kept, "country_dim_kept")
     removed = stage.write(removed, "country_dim_removed")
-    types = stage.write(wh.malnutrition_dim(combined), "malnutrition_dim")
 
-    seed_kept = seed.join(countries, ["country_id", "country_name"], "left_semi")
+    seed_kept = stage.write(seed.join(countries, ["country_id", "country_name"], "left_semi"), "seed_kept")
     from_index_kept = from_index.join(countries, ["country_id", "country_name"], "left_semi")
     index_ok = inputs.index.where(F.col("ghi_score").isNotNull())
     index_null = inputs.index.where(F.col("ghi_score").isNull())
@@ -135,14 +130,14 @@ def build_warehouse_quarantined(
         "country_dim": countries,
         "region_dim": regions,
         "food_dim": foods,
-        "nutrition_dim": wh.nutrition_dim(wh.nutrients_cleaned(inputs.nutrients), foods),
+        "nutrition_dim": plan.nutrition_dim,
         "malnutrition_dim": types,
         "children_malnutrition_fact": wh.children_malnutrition_fact(combined_ok, countries, types),
-        "country_dietary_fact": wh.country_dietary_fact(filtered, seed_kept, foods),
-        "region_dietary_fact": wh.region_dietary_fact(filtered, regions, foods),
+        "country_dietary_fact": wh.country_dietary_fact(plan.filtered, seed_kept, foods),
+        "region_dietary_fact": plan.region_dietary_fact,
         "ghi_fact": wh.ghi_fact(index_ok, from_index_kept),
     }
-    staged = _stage_all(stage, tables, STAGED_DIMENSIONS)
+    staged = _stage_all(stage, tables)
 
     quarantine = (
         index_null.select(
@@ -174,16 +169,22 @@ def build_warehouse_quarantined(
             )
         )
     )
-    quarantine = store.write(quarantine, "warehouse_quarantine")
-    rejects = store.write(wh.warehouse_rejects(index_ok, from_index_kept, combined_ok, countries), "warehouse_rejects")
+    quarantine = stage.write(quarantine, "warehouse_quarantine")
+    rejects = wh.warehouse_rejects(
+        index_ok, from_index_kept, combined_ok, countries, wh.diet_totals(plan.filtered), seed_kept
+    )
 
     summary = {r["table_name"]: r for r in violation_summary(staged).collect()}
     bad = {name: r["violations"] for name, r in summary.items() if r["violations"]}
     if bad:
         raise ValueError(f"quarantined build still violates constraints: {bad}")
     held = {r["table_name"]: r["n"] for r in quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    publish(store, staged)
+    publish(store, staged, {"warehouse_quarantine": quarantine, "warehouse_rejects": rejects})
     rows = [
         (spec.name, summary[spec.name]["row_count"], int(held.get(spec.name, 0)), True) for spec in WAREHOUSE_SCHEMA
     ]
-    return QuarantinedBuild(spark.createDataFrame(rows, QUARANTINE_REPORT_SCHEMA), quarantine, rejects)
+    return QuarantinedBuild(
+        spark.createDataFrame(rows, QUARANTINE_REPORT_SCHEMA),
+        store.published("warehouse_quarantine"),
+        store.published("warehouse_rejects"),
+    )

@@ -8,8 +8,8 @@ run finds the files the log lacks and carries on with the next batch number.
 A batch replayed after a crash rewrites the same folder, so no row is applied
 twice and none is lost.
 
-The nine tables are rebuilt from the accumulated raw rows with the same
-staged, validated build as a full refresh.  Dimension ids follow natural-key
+The nine tables are rebuilt from the accumulated raw rows by the build that
+quarantines rows breaking a constraint, so every refresh publishes.  Dimension ids follow natural-key
 order, so a new member can shift ids; facts are therefore rebuilt with their
 dimensions rather than appended.
 """
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from starmart.foods import ENTITY_TABLES
 from starmart.plans import warehouse as wh
-from starmart.plans.build import build_warehouse
+from starmart.plans.build import build_warehouse_quarantined
 from starmart.sources import landing
 from starmart.store import TableStore, path_missing
 
@@ -142,8 +142,8 @@ class IncrementalRefresh:
         )
 
     def rebuild(self, store: TableStore) -> DataFrame:
-        """Stage, validate and (when clean) publish the nine tables from all taken-up rows."""
-        return build_warehouse(self.accumulated_inputs(), store)
+        """Publish the nine tables from all taken-up rows, with the rows held back; report per table."""
+        return build_warehouse_quarantined(self.accumulated_inputs(), store).report
 
     def run(self, store: TableStore, max_batches: int | None = None) -> RefreshResult:
         result = self.take_up(max_batches)

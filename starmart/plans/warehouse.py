@@ -3,10 +3,11 @@
 Every function here is a lazy DataFrame plan.  The shape of the work:
 
 * The wide diet table is filtered (year pushed into the Parquet scan) and
-  stays wide for as long as possible.  Dimensions are read off the wide rows
-  directly: food presence is a one-row aggregate, regions and countries are
-  distinct (code, name) pairs of rows with any food value.  None of them needs
-  the unpivoted table.
+  stays wide for as long as possible.  One aggregate over it keeps a row per
+  (code, name) with the foods that have values; the food, region and country
+  dimensions all come from that small table, which is written to files first.
+  Spark then knows how small the dimensions are before it plans a fact, and
+  never shuffles the wide rows to join them.
 * Facts join the wide rows to the country or region dimension by name and only
   then unpivot (one Expand, no shuffle), so the join probes once per wide row
   instead of once per food.  Food ids come from a join with ``food_dim``,
@@ -101,6 +102,15 @@ def dietary_filtered(diet: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame
     return drop_columns(kept.select(*ENTITY, *RETAINED_FOODS, DROPPED_MEASURE), [DROPPED_MEASURE])
 
 
+def diet_entities(filtered: DataFrame) -> DataFrame:
+    """One row per (code, name), wide as the diet: a food is NULL if the entity never has a value for it.
+
+    The dimensions of the diet depend only on which foods have values, so they
+    can be read off this table instead of the diet rows.
+    """
+    return filtered.groupBy("country_id", "country_name").agg(*[F.expr(f"max({c}) AS {c}") for c in RETAINED_FOODS])
+
+
 def any_food_value(df: DataFrame) -> Column:
     """True when the wide row has at least one non-NULL retained food value."""
     return F.expr(f"coalesce({', '.join(RETAINED_FOODS)}) IS NOT NULL")
@@ -241,10 +251,27 @@ def children_malnutrition_fact(combined: DataFrame, countries: DataFrame, types:
     )
 
 
+def diet_totals(filtered: DataFrame) -> DataFrame:
+    """Coded diet rows with the calories of all their foods as ``kcal`` (NULL if no food has a value)."""
+    coded, _ = split_on_null_key(filtered, "country_id")
+    total = " + ".join(f"coalesce({c}, 0)" for c in RETAINED_FOODS)
+    return coded.select(*ENTITY, F.when(any_food_value(coded), F.expr(total)).alias("kcal"))
+
+
 def warehouse_rejects(
-    index: DataFrame, index_countries: DataFrame, combined: DataFrame, countries: DataFrame
+    index: DataFrame,
+    index_countries: DataFrame,
+    combined: DataFrame,
+    countries: DataFrame,
+    diet: DataFrame | None = None,
+    diet_countries: DataFrame | None = None,
 ) -> DataFrame:
-    """Source rows whose entity name matches no country, with the reason."""
+    """Source rows whose entity name matches no country, with the reason.
+
+    Coded diet rows always match the dimension made from them, so they are
+    looked at only if ``diet`` (see ``diet_totals``) is given with the
+    countries that are left for it.
+    """
 
     def rejected(rows: DataFrame, dim: DataFrame, source: Column, value: str) -> DataFrame:
         names = dim.select("country_name").distinct()
@@ -259,9 +286,10 @@ def warehouse_rejects(
             .alias("reason"),
         )
 
-    return rejected(index, index_countries, F.lit("index"), "ghi_score").unionByName(
+    found = rejected(index, index_countries, F.lit("index"), "ghi_score").unionByName(
         rejected(combined, countries, F.col("malnutrition_type"), "prevalence")
     )
+    return found if diet is None else found.unionByName(rejected(diet, diet_countries, F.lit("diet"), "kcal"))
 
 
 # ------------------------------------------------------------ whole build
@@ -271,48 +299,48 @@ class WarehousePlan:
     """Lazily planned warehouse tables over raw inputs.
 
     Each table is planned on first use only, so a query that needs one fact
-    plans (and runs) nothing else.  With a ``stage`` store, every dimension
-    and reused intermediate is written there and read back before later
-    tables use it: this cuts lineage (a lost executor recomputes from staged
-    files, not from the raw input), and the joins that build facts see each
-    staged dimension's real size when Spark chooses between a broadcast and a
-    shuffle join.
+    plans (and runs) nothing else.  Dimensions are written to the ``stage``
+    store (default: a fresh one) and read back before later tables use them:
+    this cuts lineage (a lost executor recomputes from staged files, not from
+    the raw input), and the joins that build facts see each staged dimension's
+    real size when Spark chooses between a broadcast and a shuffle join.
     """
 
-    def __init__(self, inputs: RawInputs, stage=None, stage_dimensions: bool = True):
+    def __init__(self, inputs: RawInputs, stage: TableStore | None = None):
         self.inputs = inputs
-        self.stage = stage
-        self.stage_dimensions = stage_dimensions
+        self._given_stage = stage
+
+    @cached_property
+    def stage(self) -> TableStore:
+        return self._given_stage or TableStore(self.inputs.diet.sparkSession).staging("dimensions")
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a published or reused dimension to files of this plan's own.
+        """Write a small table that several others read to files of this plan's own.
 
         A plan made after new deliveries then sees them, whatever ran before in
-        the session, and Spark knows the dimension's real size.
+        the session, and Spark knows the table's real size.
         """
-        if self.stage is not None and name in STAGED_DIMENSIONS:
-            return self.stage.write(df, name)
-        return self._shared.write(df, name) if self.stage_dimensions and name in SHARED_DIMENSIONS else df
-
-    @cached_property
-    def _shared(self) -> TableStore:
-        return TableStore(self.inputs.diet.sparkSession).staging("dimensions")
+        return self.stage.write(df, name)
 
     @cached_property
     def filtered(self) -> DataFrame:
         return dietary_filtered(self.inputs.diet)
 
+    @cached_property
+    def diet_entities(self) -> DataFrame:
+        return self._keep(diet_entities(self.filtered), "diet_entities")
+
     @cached_property
     def food_dim(self) -> DataFrame:
-        return self._keep(food_dim(self.filtered), "food_dim")
+        return self._keep(food_dim(self.diet_entities), "food_dim")
 
     @cached_property
     def region_dim(self) -> DataFrame:
-        return self._keep(region_dim(self.filtered), "region_dim")
+        return self._keep(region_dim(self.diet_entities), "region_dim")
 
     @cached_property
     def country_dim_seed(self) -> DataFrame:
-        return self._keep(country_dim_seed(self.filtered), "country_dim_seed")
+        return self._keep(country_dim_seed(self.diet_entities), "country_dim_seed")
 
     @cached_property
     def country_dim_from_index(self) -> DataFrame:
@@ -366,14 +394,6 @@ class WarehousePlan:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
 
-# Published dimensions, written to the staging folder during a build.
-STAGED_DIMENSIONS = frozenset({"food_dim", "region_dim", "country_dim", "malnutrition_dim"})
-
-# Small tables that several facts and checks read.
-SHARED_DIMENSIONS = frozenset(
-    {"food_dim", "region_dim", "country_dim_seed", "country_dim_from_index", "country_dim", "malnutrition_dim"}
-)
-
 TABLE_NAMES = (
     "country_dim",
     "region_dim",

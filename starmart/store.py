@@ -4,16 +4,27 @@ Tables are written by path rather than through a metastore so that a rerun in a
 fresh session replaces them cleanly.  Reading a table back gives Spark real
 file sizes, so its planner broadcasts a small dimension by its own size check
 and falls back to a shuffle join when the table is large.
+
+Tables that belong together are published as one version: all of them are
+written to a folder of their own, and one small file added to a log then makes
+that version the current one.  Readers see the old tables or the new ones,
+never a mix, and tables read earlier stay readable.  Old versions are kept.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.session import scratch_folder, warehouse_root
 
+PUBLICATIONS_SCHEMA = "number long, version string"
+
 
 def path_missing(error: AnalysisException) -> bool:
     """Whether a read failed because nothing was written there yet."""
@@ -50,6 +61,38 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write ``tables`` as a new version and make it the current one, all of them or none."""
+        latest = self._latest_publication()
+        version = uuid.uuid4().hex
+        target = self._version(version)
+        for name, df in tables.items():
+            target.write(df, name, mode="error")
+        entry = self.spark.range(1).select(
+            F.lit(latest[0] + 1 if latest else 0).cast("long").alias("number"), F.lit(version).alias("version")
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.path("published/_log"))
+
+    def published(self, name: str) -> DataFrame:
+        """Table ``name`` of the current version."""
+        latest = self._latest_publication()
+        if latest is None:
+            raise LookupError(f"nothing has been published under {self.root}")
+        return self._version(latest[1]).read(name)
+
+    def _version(self, version: str) -> "TableStore":
+        return TableStore(self.spark, self.path(f"published/{version}"))
+
+    def _latest_publication(self) -> tuple[int, str] | None:
+        try:
+            log = self.spark.read.schema(PUBLICATIONS_SCHEMA).parquet(self.path("published/_log"))
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
+            return None
+        row = log.orderBy(F.desc("number"), F.desc("version")).first()
+        return None if row is None else (row["number"], row["version"])
+
     def staging(self, purpose: str) -> "TableStore":
         """A store in a fresh folder under the shared checkpoint folder."""
         return TableStore(self.spark, scratch_folder(self.spark, purpose))

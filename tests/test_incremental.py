@@ -17,12 +17,17 @@ def test_replayed_batch_is_not_applied_twice(spark, sf0001, tmp_path):
     # (as after a crash before its log entry) rewrites the same folder.
     replay = refresh.processed().collect()
     refresh.apply_batch([(r.table_name, r.source_file, r.loaded_at) for r in replay], 0)
-    done = refresh.run(TableStore(spark, str(tmp_path / "wh")))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    done = refresh.run(store)
     assert done.pending_files == 0 and done.report is not None
     for table in ENTITY_TABLES:
         accumulated = spark.read.parquet(refresh.raw_path(table)).drop("batch").count()
         assert accumulated == spark.read.parquet(f"{sf0001}/{table}.parquet").count()
     refreshed = {r.table_name: r.row_count for r in done.report.collect()}
-    full = builds.build_warehouse(wh.landing_inputs(spark, sf0001), TableStore(spark, str(tmp_path / "full")))
-    assert refreshed == {r.table_name: r.row_count for r in full.collect()}
+    whole = TableStore(spark, str(tmp_path / "full"))
+    full = builds.build_warehouse_quarantined(wh.landing_inputs(spark, sf0001), whole)
+    assert refreshed == {r.table_name: r.row_count for r in full.report.collect()}
+    for table in refreshed:
+        a, b = store.published(table), whole.published(table)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert refresh.pending() == []

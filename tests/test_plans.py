@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starmart.jobs import analysis_jobs
@@ -12,6 +14,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _unpartitioned_windows(text: str) -> list[str]:
+    """Window nodes without partition keys; a node reads "Window [functions], [keys], [order]"."""
+    nodes = [line for line in text.splitlines() if re.search(r"\bWindow \[", line)]
+    return [n for n in nodes if not re.search(r"\], \[(?![^\]]* (ASC|DESC) )[^\]]+\]", n)]
+
+
 @pytest.fixture(scope="module")
 def plan(spark, sf0001):
     return wh.WarehousePlan(wh.landing_inputs(spark, sf0001))
@@ -41,6 +49,22 @@ def test_warehouse_plans_stay_in_the_jvm_without_cartesian_products(plan, name):
 def test_fact_windows_are_partitioned(spark, sf0001, job):
     text = _plan(getattr(analysis_jobs, job)(spark, sf0001))
     assert "BatchEvalPython" not in text and "CartesianProduct" not in text
-    for line in text.splitlines():
-        if "Window [" in line:
-            assert "[]" not in line.split("Window [", 1)[1].split("]", 1)[0] or "partition" in line.lower()
+    assert not _unpartitioned_windows(text)
+
+
+def test_an_unpartitioned_window_is_noticed(spark):
+    assert _unpartitioned_windows(_plan(spark.range(9).selectExpr("row_number() OVER (ORDER BY id)")))
+    assert not _unpartitioned_windows(
+        _plan(spark.range(9).selectExpr("row_number() OVER (PARTITION BY id % 2 ORDER BY id)"))
+    )
+
+
+def test_wide_diet_rows_are_not_shuffled_to_join_the_countries(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100kB")
+    try:
+        text = _plan(wh.WarehousePlan(wh.landing_inputs(spark, sf0001)).country_dietary_fact)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text and "Exchange hashpartitioning" not in text
