@@ -1,6 +1,7 @@
 """Run one job over a landing folder from the command line.
 
     python -m starmart build_warehouse /data/landing
+    python -m starmart build_from_csv /data/delivery
     python -m starmart macronutrient_supply /data/landing --show 20
     python -m starmart --list
 """
@@ -15,7 +16,7 @@ from starmart.jobs import catalog
 def main() -> None:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("landing_dir", nargs="?", help="folder holding the landing Parquet tables")
+    parser.add_argument("landing_dir", nargs="?", help="folder holding the landing Parquet tables, or the CSV files for build_from_csv")
     parser.add_argument("--show", type=int, default=0, help="print the first N result rows")
     parser.add_argument("--output", help="also write the result as Parquet to this folder")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")

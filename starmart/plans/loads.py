@@ -16,10 +16,14 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from starmart.foods import (
     DIET_MEASURES,
+    DIET_TABLE,
     INDEX_ANNOTATION_CSV_HEADER,
     INDEX_CSV_HEADER,
+    INDEX_TABLE,
     MALNUTRITION_SOURCES,
+    NUTRIENT_TABLE,
 )
+from starmart.plans.warehouse import RawInputs
 from starmart.sources.csv import csv_header_scan, csv_inferred_scan, csv_positional_scan, schema_report, select_renamed
 from starmart.store import TableStore
 
@@ -84,6 +88,23 @@ def load_prevalence(
     return _publish(spark, select_renamed(df, renames), f"{table}_raw", store)
 
 
+def load_delivery(spark: SparkSession, folder: str, store: TableStore | None = None) -> RawInputs:
+    """Load the six inputs of one delivery, each a file or folder named ``<table>.csv``, for a build."""
+
+    def path(table: str) -> str:
+        return f"{folder.rstrip('/')}/{table}.csv"
+
+    prevalence = {
+        kind: load_prevalence(spark, kind, path(table), store) for kind, (table, _, _) in MALNUTRITION_SOURCES.items()
+    }
+    return RawInputs(
+        diet=load_dietary(spark, path(DIET_TABLE), store),
+        nutrients=load_nutrients(spark, path(NUTRIENT_TABLE), store),
+        index=load_index(spark, path(INDEX_TABLE), store),
+        **prevalence,
+    )
+
+
 def inferred_schema_report(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Column positions, exact header names and inferred types of CSV files."""
     return schema_report(csv_inferred_scan(spark, paths))

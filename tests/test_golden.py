@@ -5,8 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.foods import RAW_DIET_MEASURES
+from starmart.foods import (
+    DIET_MEASURES,
+    INDEX_ANNOTATION_CSV_HEADER,
+    INDEX_CSV_HEADER,
+    MALNUTRITION_SOURCES,
+    RAW_DIET_MEASURES,
+)
 from starmart.plans import build as builds
+from starmart.plans import loads, validation
 from starmart.plans import warehouse as wh
 from starmart.store import TableStore
 
@@ -121,16 +128,16 @@ def test_build_publishes_clean_input_and_is_rerun_safe(spark, inputs, tmp_path):
     first = {r["table_name"]: r for r in builds.build_warehouse(inputs, store).collect()}
     assert all(r["published"] and r["violations"] == 0 for r in first.values())
     assert first["country_dietary_fact"]["row_count"] == 6
-    before = {n: rows(store.read(n), *store.read(n).columns) for n in first}
+    before = {n: rows(store.published(n), *store.published(n).columns) for n in first}
     builds.build_warehouse(inputs, store)
-    after = {n: rows(store.read(n), *store.read(n).columns) for n in first}
+    after = {n: rows(store.published(n), *store.published(n).columns) for n in first}
     assert before == after
 
 
 def test_build_with_violations_writes_nothing(spark, inputs, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     builds.build_warehouse(inputs, store)
-    published = rows(store.read("ghi_fact"), "country_id", "year", "ghi")
+    published = rows(store.published("ghi_fact"), "country_id", "year", "ghi")
     bad_index = inputs.index.unionByName(
         spark.createDataFrame([("Alphaland", "ALP", 2006, None)], f"{ENTITY}, ghi_score double")
     )
@@ -138,7 +145,7 @@ def test_build_with_violations_writes_nothing(spark, inputs, tmp_path):
     report = {r["table_name"]: r for r in builds.build_warehouse(bad, store).collect()}
     assert report["ghi_fact"]["violations"] == 1
     assert not any(r["published"] for r in report.values())
-    assert rows(store.read("ghi_fact"), "country_id", "year", "ghi") == published
+    assert rows(store.published("ghi_fact"), "country_id", "year", "ghi") == published
 
 
 def test_quarantined_build_holds_back_nulls(spark, inputs, tmp_path):
@@ -151,3 +158,97 @@ def test_quarantined_build_holds_back_nulls(spark, inputs, tmp_path):
     report = {r["table_name"]: r for r in result.report.collect()}
     assert report["ghi_fact"]["quarantined"] == 1 and report["ghi_fact"]["row_count"] == 2
     assert all(r["published"] for r in report.values())
+
+
+def test_quarantined_build_accounts_for_every_row_of_ambiguous_areas(spark, inputs, tmp_path):
+    # Invented areas: one code under two names, one name under two codes.
+    diet = spark.createDataFrame(
+        [(n, c, 2001, *[100.0 if m in ("beef", "wheat") else None for m in RAW_DIET_MEASURES])
+         for n, c in [("Epsiland", "EPS"), ("Old Epsiland", "EPS"), ("Zetaland", "ZE1"), ("Zetaland", "ZE2")]],
+        inputs.diet.schema,
+    )
+    index = spark.createDataFrame([("Epsiland", "EPS", 2006, 7.0)], f"{ENTITY}, ghi_score double")
+    given = wh.RawInputs(
+        inputs.diet.unionByName(diet), inputs.nutrients, inputs.index.unionByName(index),
+        inputs.underweight, inputs.wasting, inputs.stunting,
+    )
+    store = TableStore(spark, str(tmp_path / "wh"))
+    result = builds.build_warehouse_quarantined(given, store)
+    found = {tuple(r) for r in result.rejects.select("source", "country_name", "country_id", "value").collect()}
+    assert found == {
+        ("diet", "Emptyland", "EMP", None),
+        ("diet", "Epsiland", "EPS", 200.0),
+        ("diet", "Old Epsiland", "EPS", 200.0),
+        ("diet", "Zetaland", "ZE1", 200.0),
+        ("diet", "Zetaland", "ZE2", 200.0),
+        ("index", "Beta Republic", "BET", 9.0),
+        ("index", "Epsiland", "EPS", 7.0),
+        ("wasting", "Northern Bloc", None, 3.0),
+    }
+    assert result.rejects.count() == len(found)
+    report = {r["table_name"]: r for r in result.report.collect()}
+    assert report["country_dim"]["quarantined"] == 4
+    assert report["country_dietary_fact"]["row_count"] == 6
+
+
+def test_interrupted_publication_leaves_the_old_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    store.publish({"a": spark.range(3), "b": spark.range(4)})
+    earlier = store.published("a")
+    failing = spark.range(1).select(F.raise_error(F.lit("lost")).alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        store.publish({"a": spark.range(5), "b": failing})
+    assert (store.published("a").count(), store.published("b").count()) == (3, 4)
+    store.publish({"a": spark.range(6), "b": spark.range(7)})
+    assert (store.published("a").count(), store.published("b").count(), earlier.count()) == (6, 7, 3)
+
+
+def test_check_reports_count_failing_rows(spark, inputs):
+    tables = dict(wh.WarehousePlan(inputs).tables())
+    tables["ghi_fact"] = spark.createDataFrame(
+        [("ALP", 2000, 1.0), ("XXX", 2000, None), ("XXX", None, 2.0), (None, 2001, 3.0)],
+        "country_id string, year int, ghi double",
+    )
+    tables["food_dim"] = tables["food_dim"].where("food_id <> 3")
+    tables["region_dim"] = tables["region_dim"].unionByName(tables["region_dim"])
+    orphans = {r["child"]: r["orphans"] for r in validation.foreign_key_report(tables).collect()}
+    assert {k: n for k, n in orphans.items() if n} == {
+        "ghi_fact.country_id": 2,
+        "country_dietary_fact.food_id": 3,
+        "nutrition_dim.food_id": 1,
+    }
+    assert len(orphans) == 8
+    keys = [tuple(r) for r in validation.primary_key_report(spark, tables).collect()]
+    assert keys == [("region_dim", "1", 2)]
+    nulls = {(r["table_name"], r["column_name"]): r["null_rows"] for r in validation.not_null_report(tables).collect()}
+    assert len(nulls) == 27
+    assert {k for k, n in nulls.items() if n} == {("ghi_fact", c) for c in ("country_id", "year", "ghi")}
+    summary = {r["table_name"]: (r["row_count"], r["violations"]) for r in validation.violation_summary(tables).collect()}
+    assert summary["ghi_fact"] == (4, 5)
+    assert summary["region_dim"] == (2, 2)
+    assert summary["country_dietary_fact"] == (6, 3)
+
+
+def test_delivered_csv_files_become_the_nine_tables(spark, inputs, tmp_path):
+    delivery = tmp_path / "delivery"
+    delivery.mkdir()
+
+    def deliver(table, headers, df, sep=","):
+        lines = [sep.join("" if v is None else str(v) for v in row) for row in df.collect()]
+        (delivery / f"{table}.csv").write_text("\n".join([headers, *lines]) + "\n")
+
+    entity = "Entity,Code,Year,"
+    deliver("dietary_composition", entity + ",".join(f'"{m.csv_header}"' for m in DIET_MEASURES), inputs.diet)
+    deliver("food_nutrients", loads.NUTRIENT_HEADER_LINE, inputs.nutrients, ";")
+    annotated = inputs.index.withColumn("annotation", F.lit(None).cast("string"))
+    deliver("global_hunger_index", entity + f"{INDEX_CSV_HEADER},{INDEX_ANNOTATION_CSV_HEADER}", annotated)
+    for kind, (table, _, header) in MALNUTRITION_SOURCES.items():
+        deliver(table, entity + f'"{header}"', getattr(inputs, kind))
+
+    from_files, from_rows = TableStore(spark, str(tmp_path / "a")), TableStore(spark, str(tmp_path / "b"))
+    report = builds.build_warehouse(loads.load_delivery(spark, str(delivery), from_files), from_files).collect()
+    builds.build_warehouse(inputs, from_rows)
+    assert len(report) == 9 and all(r["published"] for r in report)
+    for r in report:
+        a, b = from_files.published(r["table_name"]), from_rows.published(r["table_name"])
+        assert rows(a, *a.columns) == rows(b, *a.columns)
