@@ -2,9 +2,9 @@
 
 The library never picks a machine-local folder on its own: intermediate data
 goes under the checkpoint folder the cluster names in ``spark.checkpoint.dir``
-and published tables under the session's warehouse folder.  Only when no
-checkpoint folder is configured (local runs, tests) does it choose one, inside
-the warehouse folder.
+and published tables under the session's warehouse folder.  Only a local
+session without a checkpoint folder gets one, inside the warehouse folder; on a
+cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -52,12 +52,14 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set under the warehouse if unset."""
+    """The shared checkpoint folder of the session; a local session without one gets one."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     target = configured or f"{warehouse_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return (sc.getCheckpointDir() or target).rstrip("/")
