@@ -66,6 +66,8 @@ def test_approx_neighbours_recall_and_exact_similarities(spark, sf001):
     truth = set(zip(exact.country_id, exact.year, exact.neighbor_id))
     found = set(zip(approx.country_id, approx.year, approx.neighbor_id))
     assert len(truth & found) >= 0.9 * len(truth)
+    shared = exact.merge(approx, on=["country_id", "year", "neighbor_id"])
+    assert (shared.similarity_x - shared.similarity_y).abs().max() < 1e-9
     assert (approx.country_id != approx.neighbor_id).all()
     assert approx.groupby(["country_id", "year"]).size().max() <= 5
 
@@ -109,6 +111,25 @@ def test_kmeans_equals_numpy_lloyd(spark):
         assert abs(got[key][1] - dist[i]) < 1e-9
 
 
+def test_comparisons_per_point_do_not_grow_with_the_group(spark):
+    def compared(n):
+        vectors = np.random.default_rng(n).gamma(2.0, size=(n, dv.N_FOODS))
+        points = spark.createDataFrame(
+            [(f"C{i}", 2000, v.tolist(), 2000) for i, v in enumerate(vectors)],
+            "country_id string, year int, vec array<double>, _g int",
+        )
+        centres = dv.cell_centres(points, True, 32, 1024)
+        cells = {
+            probes: dv.in_nearest_cells(points, centres, True, probes).groupBy("_cell").count().toPandas()
+            for probes in (1, 3)
+        }
+        assert cells[1]["count"].sum() == n
+        sizes = cells[3].merge(cells[1], on="_cell")
+        return (sizes.count_x * sizes.count_y).sum() / n
+
+    assert compared(4000) < 2 * compared(1000)
+
+
 def test_stunting_model_beats_the_mean_on_held_out_years(spark, sf001):
     plan = wh.WarehousePlan(wh.landing_inputs(spark, sf001))
     rates = an.yearly_rates(plan.children_malnutrition_fact, plan.malnutrition_dim)
