@@ -5,11 +5,10 @@ greatest source file; exact repeats collapse.  Applying deliveries one by one
 as upserts in load-time order gives the same table.
 
 The plan avoids ranking all rows of a key inside one task (a window over a
-key that holds a third of all rows would do exactly that): rows are first
-de-duplicated (a two-phase aggregate, so repeats collapse map-side), the
-winning (load time, file) per key comes from a grouped max (again two-phase),
-and the winners are kept by a semi join, which adaptive execution can split
-when one key is skewed.
+key that holds a third of all rows would do exactly that): the winning (load
+time, file) per key comes from a grouped max over the narrow columns, which
+counts map-side; the winners are kept by a semi join, which adaptive execution
+can split when one key is skewed; and only their rows are then de-duplicated.
 """
 
 from __future__ import annotations
@@ -24,13 +23,12 @@ def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("loaded_at", "source_file")
 ) -> DataFrame:
     """Rows of the latest delivery per key; NULL key values are equal to each other."""
-    rows = df.distinct()
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_latest"))
+    winners = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_latest"))
     renamed = winners.select(
         *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
         *[F.col(f"_latest.{o}").alias(f"_order_{i}") for i, o in enumerate(order)],
     )
-    condition = [rows[k].eqNullSafe(renamed[f"_key_{i}"]) for i, k in enumerate(keys)] + [
-        rows[o] == renamed[f"_order_{i}"] for i, o in enumerate(order)
+    condition = [df[k].eqNullSafe(renamed[f"_key_{i}"]) for i, k in enumerate(keys)] + [
+        df[o] == renamed[f"_order_{i}"] for i, o in enumerate(order)
     ]
-    return rows.join(renamed, condition, "left_semi")
+    return df.join(renamed, condition, "left_semi").distinct()

@@ -75,50 +75,63 @@ def start_diet_long_stream(
 
 
 class VersionedSnapshot:
-    """A keyed snapshot table maintained by micro-batch merges.
-
-    Batch ``n`` writes the merged state to ``<path>/version_<n>`` and then
-    records ``n`` in ``<path>/_commits``.  The merge is the latest-delivery
-    rule over (previous state + batch), so replaying a batch after a failure
-    rewrites the same version: no batch is applied twice and a late delivery
-    never replaces a row with a greater load time.
+    """A keyed snapshot table kept current by micro-batches.
+
+    Batch ``n`` writes only its own latest rows, to ``<path>/batch_<n>``; every
+    ``compact_every`` batches the whole state is merged into
+    ``<path>/version_<n>``.  ``<path>/_commits`` then records the batch.  A
+    reader merges the last version with the batches since, under the
+    latest-delivery rule, so replaying a batch after a failure changes nothing
+    and a late delivery never replaces a row with a greater load time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     @property
     def commits(self) -> str:
         return f"{self.path}/_commits"
 
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch_{batch_id:012d}"
+
     def _version_path(self, batch_id: int) -> str:
         return f"{self.path}/version_{batch_id:012d}"
 
-    def latest_version(self, before: int | None = None) -> int | None:
+    def _folders(self, before: int | None = None) -> list[str]:
+        """The last version and the batches since, ``compact_every`` folders at most."""
         try:
-            log = self.spark.read.schema("batch_id long").parquet(self.commits)
+            log = self.spark.read.schema("batch_id long, compacted boolean").parquet(self.commits)
         except AnalysisException as error:
             if not path_missing(error):
                 raise
-            return None
+            return []
         if before is not None:
             log = log.where(F.col("batch_id") < before)
-        row = log.agg(F.max("batch_id").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        version = log.where("compacted").agg(F.max("batch_id")).first()[0]
+        since = log if version is None else log.where(F.col("batch_id") > version)
+        batches = [self._batch_path(r["batch_id"]) for r in since.select("batch_id").distinct().collect()]
+        return batches if version is None else [self._version_path(version), *batches]
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        return None if version is None else self.spark.read.parquet(self._version_path(version))
+    def _merged(self, folders: list[str]) -> DataFrame:
+        return latest_per_key(self.spark.read.parquet(*folders), self.keys)
+
+    def read(self) -> DataFrame | None:
+        """The current state; None before the first batch."""
+        folders = self._folders()
+        return self._merged(folders) if folders else None
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.read(self.latest_version(before=batch_id))
-        combined = batch if previous is None else previous.unionByName(batch)
-        latest_per_key(combined, self.keys).write.mode("overwrite").parquet(self._version_path(batch_id))
-        self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("append").parquet(
-            self.commits
-        )
+        latest_per_key(batch, self.keys).write.mode("overwrite").parquet(self._batch_path(batch_id))
+        compacted = (batch_id + 1) % self.compact_every == 0
+        if compacted:
+            state = self._merged([*self._folders(before=batch_id), self._batch_path(batch_id)])
+            state.write.mode("overwrite").parquet(self._version_path(batch_id))
+        entry = F.lit(batch_id).cast("long").alias("batch_id"), F.lit(compacted).alias("compacted")
+        self.spark.range(1).select(*entry).write.mode("append").parquet(self.commits)
 
 
 def start_upsert_stream(

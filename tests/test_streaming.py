@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.foods import DIET_MEASURES
@@ -77,14 +78,19 @@ def test_loads_per_day_counts_late_files(spark, tmp_path):
     assert got == {("2021-05-01 00:00:00", 3, 1), ("2020-05-01 00:00:00", 2, 1)}
 
 
-def test_replayed_snapshot_batch_gives_the_same_state(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_replayed_snapshot_batch_gives_the_same_state(spark, tmp_path, compact_every):
     schema = LANDING_SCHEMAS["dietary_composition"]
     waves = _diet_rows()
-    snapshot = st.VersionedSnapshot(spark, str(tmp_path / "snap"), ["country_name", "country_id", "year"])
+    keys = ["country_name", "country_id", "year"]
+    snapshot = st.VersionedSnapshot(spark, str(tmp_path / "snap"), keys, compact_every)
+    assert snapshot.read() is None
     batches = [st.diet_upsert_rows(spark.createDataFrame(rows, schema)) for rows in waves]
     for i, batch in enumerate(batches):
         snapshot.merge(batch, i)
     before = sorted(map(tuple, snapshot.read().collect()))
+    everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    assert before == sorted(map(tuple, latest_per_key(everything, keys).collect()))
     snapshot.merge(batches[1], 1)
     snapshot.merge(batches[2], 2)
     assert sorted(map(tuple, snapshot.read().collect())) == before
