@@ -1,15 +1,17 @@
-"""Language-model scoring with a word-pair trie in Elias-Fano coding.
+"""Language-model scoring with a trie of word triples in Elias-Fano coding.
 
 The first level of the trie holds every word of the training texts with its
-exact count, the second the words that followed it at least twice, each with a
-smoothed probability of eight bits.  The trie is cut into shards by the hash of
-the first word.  Spark counts words and pairs, a task writes each shard to the
-shared folder, and scoring tasks map the shards into memory, so that they read
-only the pages they need.
-
-A word ``w`` after ``v`` has the probability ``(count(v, w) - D) / count(v)``,
-if the pair is in the trie, plus what all pairs of ``v`` leave over, times the
-probability of ``w`` alone, ``(count(w) + A) / (N + A * (V + 1))``.
+exact count, the second every word that followed it, the third every word that
+followed such a pair.  Pointers lead from each level to the next.  The trie is
+cut into shards by the hash of the first word; what follows one of the few very
+common words is spread over all shards.  Spark counts triples, a task writes
+each shard to the shared folder, and scoring tasks map the shards into memory,
+so that they read only the pages they need.
+
+A word ``w`` after ``u v`` has the probability ``(count(u, v, w) - D) / count(u, v)``,
+if the trie holds the triple, plus what all triples of ``u v`` leave over, times
+the probability of ``w`` after ``v``.  That one is made up likewise from pairs and
+the probability of ``w`` alone, ``(count(w) + A) / (N + A * (V + 1))``.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +31,21 @@ from starmart.llm.staging import staged
 from starmart.llm.words import LOWER, mix, passes, split_words
 
 ADDED = 0.1  # A: what every word's count is raised by
-DISCOUNT = 0.6  # D: what every pair's count is lowered by
-MIN_PAIRS = 2
+DISCOUNT = 0.6  # D: what every pair's and triple's count is lowered by
 # The token that ends a text and, as a context, precedes its first word.
 END = mix(np.array([1], np.uint64))[0]
-# Bits by which the trie tells the words after a context apart.
-_CHILD_BITS = 44
+# Bits by which the trie tells the words after a word, and those after a pair, apart.
+_CHILD_BITS, _THIRD_BITS = 40, 32
+_CUT, _THIRD_CUT = np.uint64(64 - _CHILD_BITS), np.uint64(64 - _THIRD_BITS)
+# Text that one numpy pass handles here: each token takes part in many arrays.
+_PASS_BYTES = 2 << 20
 # Tokens a task counts before it sends them on.
-_BLOCK_TOKENS = 3 << 20
-# Probabilities are rounded down to one of 256 steps, down to 10**-8.5.
+_BLOCK_TOKENS = 2 << 20
+# Probabilities and counts are rounded down to one of 256 steps; the least count is 1 - D.
 _STEPS_PER_DECADE = 30
+_LEAST_STEP = int(np.floor(np.log10(1 - DISCOUNT) * _STEPS_PER_DECADE))
+# Rows that show which words are very common, and how many such words there can be.
+_LAYOUT_ROWS, _MOST_COMMON = 1000, 1000
 
 
 @dataclass
@@ -48,6 +54,8 @@ class Model:
     shards: list[str]  # file names in order of the words' hashes; their number is a power of two
     tokens: int
     words: int
+    common: np.ndarray  # hashes of the very common words, ascending
+    common_counts: np.ndarray  # for each its count and its number of different followers
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,54 +71,113 @@ def _before(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _count(context: np.ndarray, child: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct pairs in ascending order, with the sums of their counts."""
-    order = np.lexsort((child, context))
-    context, child = context[order], child[order]
-    heads = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (child[1:] != child[:-1])])[: len(order)])
-    return context[heads], child[heads], np.add.reduceat(count[order], heads) if len(heads) else count[:0]
+def _after(tokens: np.ndarray) -> np.ndarray:
+    """The token after each token; an end is followed by another."""
+    return np.where(tokens == END, END, np.append(tokens[1:], END))
 
 
-def _squeeze(context: np.ndarray, child: np.ndarray, count: np.ndarray) -> bytes:
-    """Pairs column after column, each context once."""
-    heads = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-    sizes = np.diff(np.append(heads, len(context)))
-    six_bytes = child.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-    parts = (context[heads], sizes.astype(np.uint32), count.astype(np.uint32), six_bytes)
-    return len(heads).to_bytes(8, "little") + b"".join(p.tobytes() for p in parts)
+def _is_common(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    return common[np.minimum(np.searchsorted(common, words), len(common) - 1)] == words if len(common) else np.zeros(len(words), bool)
+
+
+def _homes(first: np.ndarray, second: np.ndarray, common: np.ndarray, bits: int) -> np.ndarray:
+    """The shard of each pair of words."""
+    spread = _is_common(first, common)
+    key = first.copy()
+    key[spread] = mix(first[spread] + second[spread])
+    return (key >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _heads(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the row before."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    return np.flatnonzero(new)
+
+
+def _merge(rows: tuple[np.ndarray, ...], order: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows of three words and a count in a given order, with equal neighbours made one."""
+    u, v, w, n = (x[order] for x in rows)
+    heads = _heads(u, v, w)
+    return u[heads], v[heads], w[heads], np.add.reduceat(n, heads) if len(heads) else n
+
+
+def _squeeze(u: np.ndarray, v: np.ndarray, w: np.ndarray, n: np.ndarray) -> bytes:
+    """Triples column after column, each word and each pair once."""
+    pairs = _heads(u, v)
+    words = np.searchsorted(pairs, _heads(u))
+    five_bytes = v[pairs].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+    sizes = lambda heads, total: np.diff(np.append(heads, total)).astype(np.uint32)
+    parts = (u[pairs[words]], sizes(words, len(pairs)), sizes(pairs, len(u)), n.astype(np.uint32), five_bytes, w.astype(np.uint32))
+    return np.array([len(words), len(pairs), len(u)]).tobytes() + b"".join(p.tobytes() for p in parts)
 
 
 def _unsqueeze(blob: bytes) -> tuple[np.ndarray, ...]:
-    n = int.from_bytes(blob[:8], "little")
-    context, sizes = np.frombuffer(blob, np.uint64, n, 8), np.frombuffer(blob, np.uint32, n, 8 + 8 * n)
-    m, at = int(sizes.sum()), 8 + 12 * n
-    child = np.zeros((m, 8), np.uint8)
-    child[:, :6] = np.frombuffer(blob, np.uint8, 6 * m, at + 4 * m).reshape(-1, 6)
-    return np.repeat(context, sizes), child.view("<u8").ravel(), np.frombuffer(blob, np.uint32, m, at).astype(np.int64)
+    n_words, n_pairs, n = np.frombuffer(blob, np.int64, 3).tolist()
+    at = 24
+
+    def take(kind: type, count: int) -> np.ndarray:
+        nonlocal at
+        out = np.frombuffer(blob, kind, count, at)
+        at += out.nbytes
+        return out
+
+    words, per_word, per_pair, counts = take(np.uint64, n_words), take(np.uint32, n_words), take(np.uint32, n_pairs), take(np.uint32, n)
+    v = np.zeros((n_pairs, 8), np.uint8)
+    v[:, :5] = take(np.uint8, 5 * n_pairs).reshape(-1, 5)
+    return np.repeat(np.repeat(words, per_word), per_pair), np.repeat(v.view("<u8").ravel(), per_pair), take(np.uint32, n), counts.astype(np.int64)
 
 
 def _steps(probability: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(-np.log10(np.maximum(probability, 1e-30)) * _STEPS_PER_DECADE), 255).astype(np.uint8)
 
 
-def _shard_arrays(context: np.ndarray, child: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
-    """One shard of the trie from all pairs whose context belongs there."""
-    heads = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-    owner = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(context))))
-    # Every token but an end is followed by one token, and every text begins after an end.
-    totals = np.add.reduceat(count, heads)
-    stored = count >= MIN_PAIRS
-    share = (count[stored] - DISCOUNT) / totals[owner[stored]]
-    rest = 1 - np.bincount(owner[stored], share, len(heads))
-    first = np.concatenate([[0], np.cumsum(np.bincount(owner[stored], minlength=len(heads)))])
-    return {
-        **encode(context[heads], "words"),
+def _from_steps(steps: np.ndarray) -> np.ndarray:
+    return 10.0 ** (-steps.astype(float) / _STEPS_PER_DECADE)
+
+
+def _shard_arrays(u: np.ndarray, v: np.ndarray, w: np.ndarray, n: np.ndarray) -> tuple[dict[str, np.ndarray], tuple[np.ndarray, ...]]:
+    """One shard of the trie from its triples; and its words, their counts and their numbers of followers."""
+    pairs = _heads(u, v)
+    words = np.searchsorted(pairs, _heads(u))
+    per_pair, followers = np.diff(np.append(pairs, len(u))), np.diff(np.append(words, len(pairs)))
+    pair_counts = np.add.reduceat(n, pairs)
+    totals = np.add.reduceat(pair_counts, words)
+    lowered = np.floor(np.log10(pair_counts - DISCOUNT) * _STEPS_PER_DECADE) - _LEAST_STEP
+    arrays = {
+        **encode(u[pairs[words]], "words"),
         **encode(np.concatenate([[0], np.cumsum(totals)]), "counts"),
-        **encode(first, "children"),
-        "child": pack(child[stored], _CHILD_BITS),
-        "share": _steps(share),
-        "rest": _steps(rest),
+        **encode(np.append(words, len(pairs)), "pairs"),
+        "second": pack(v[pairs], _CHILD_BITS),
+        "lowered": np.minimum(lowered, 255).astype(np.uint8),
+        "rest": _steps(DISCOUNT * per_pair / pair_counts),
+        **encode(np.append(pairs, len(u)), "triples"),
+        "third": pack(w, _THIRD_BITS),
+        "share": _steps((n - DISCOUNT) / np.repeat(pair_counts, per_pair)),
     }
+    return arrays, (u[pairs[words]], totals, followers)
+
+
+def _common_words(docs: DataFrame, bits: int) -> np.ndarray:
+    """Words so common in some rows that what follows them would crowd a shard.
+
+    This decides where triples are kept, not which.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.unique(_tokens(part["text"])[0], return_counts=True) for batch in batches for part in passes(batch, size=_PASS_BYTES)]
+        if found:
+            words, which = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
+            n = np.bincount(which, np.concatenate([n for _, n in found]), len(words))
+            often = np.argsort(-n, kind="stable")[:_MOST_COMMON]
+            often = often[n[often] > 0.25 / (1 << bits) * n.sum()]
+            yield pa.RecordBatch.from_arrays([pa.array(words[often].view(np.int64))], ["word"])
+
+    # The limit leaves one task.
+    rows = docs.select("text").limit(_LAYOUT_ROWS).mapInArrow(count, "word long").collect()
+    return np.unique(np.array([r.word for r in rows], np.int64).view(np.uint64))
 
 
 def train_model(docs: DataFrame, folder: str) -> Model:
@@ -121,93 +188,136 @@ def train_model(docs: DataFrame, folder: str) -> Model:
     """
     bits = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
 
+    common = _common_words(docs, bits)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def rows() -> pa.RecordBatch:
-            context, child = (np.concatenate(x) for x in zip(*held))
+            u, v, w = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            context, child, n = _count(context, child, np.ones(len(context), np.int64))
-            bounds = np.searchsorted(context, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist()
-            parts = [(k, _squeeze(context[a:b], child[a:b], n[a:b])) for k, (a, b) in enumerate(zip(bounds, [*bounds[1:], len(context)])) if b > a]
-            return pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array([b for _, b in parts], pa.binary())], ["shard", "pairs"])
-
-        for part in (p for batch in batches for p in passes(batch)):
+            home = _homes(u, v, common, bits)
+            # Sorted by shard and the upper bits of each word; triples that these do not part are merged later.
+            key = home.astype(np.uint64) << np.uint64(64 - bits) | (u << np.uint64(bits)) >> np.uint64(40) << np.uint64(40 - bits)
+            key |= ((v >> np.uint64(44)) << np.uint64(20) | w >> np.uint64(44)) >> np.uint64(bits)
+            order = np.argsort(key)
+            bounds = np.searchsorted(home[order], np.arange((1 << bits) + 1)).tolist()
+            triples = (u, v >> _CUT, w >> _THIRD_CUT, np.ones(len(u), np.int64))
+            parts = [(k, _squeeze(*_merge(triples, order[a:b]))) for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+            return pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array([b for _, b in parts], pa.binary())], ["shard", "triples"])
+
+        for part in (p for batch in batches for p in passes(batch, size=_PASS_BYTES)):
             tokens, first = _tokens(part["text"])
-            held.append((_before(tokens, first), tokens >> np.uint64(64 - _CHILD_BITS)))
-            if sum(len(x) for x, _ in held) >= _BLOCK_TOKENS:
+            held.append((_before(tokens, first), tokens, _after(tokens)))
+            if sum(len(x[0]) for x in held) >= _BLOCK_TOKENS:
                 yield rows()
         if held:
             yield rows()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Several shards may reach one task.
-        shards: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        shards: dict[int, list[bytes]] = {}
         for batch in batches:
-            for shard, blob in zip(batch["shard"].to_pylist(), batch["pairs"].to_pylist()):
-                shards.setdefault(shard, []).append(_unsqueeze(blob))
+            for shard, blob in zip(batch["shard"].to_pylist(), batch["triples"].to_pylist()):
+                shards.setdefault(shard, []).append(blob)
         for shard in sorted(shards):
-            context, child, n = _count(*(np.concatenate(x) for x in zip(*shards.pop(shard))))
+            rows = tuple(np.concatenate(x) for x in zip(*map(_unsqueeze, shards.pop(shard))))
+            rows = _merge(rows, np.lexsort(rows[2::-1]))
+            arrays, (words, totals, followers) = _shard_arrays(*rows)
             name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
-            write_arrays(folder, name, _shard_arrays(context, child, n))
-            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "name": [name], "tokens": [int(n.sum())], "words": [len(np.unique(context))]})
-
-    pairs = docs.select("text").mapInArrow(count, "shard int, pairs binary").repartition("shard")
-    written = staged(pairs.mapInArrow(write, "shard int, name string, tokens long, words long"), "model-shards")
-    # One row per shard.
-    rows = {r.shard: r for r in written.collect()}
+            write_arrays(folder, name, arrays)
+            spread = _is_common(words, common)
+            parts = [{"word": w, "n": n, "followers": f} for w, n, f in zip(*(x[spread].astype(np.int64).tolist() for x in (words.view(np.int64), totals, followers)))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([shard], pa.int32()), pa.array([name]), pa.array([int(totals.sum())]), pa.array([int((~spread).sum())]),
+                 pa.array([parts], pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64()), ("followers", pa.int64())])))],
+                ["shard", "name", "tokens", "words", "common"],
+            )
+
+    triples = docs.select("text").mapInArrow(count, "shard int, triples binary").repartition("shard")
+    schema = "shard int, name string, tokens long, words long, common array<struct<word: long, n: long, followers: long>>"
+    written = staged(triples.mapInArrow(write, schema), "model-shards")
+    # One row per shard, and one per very common word.
+    rows = {r.shard: r for r in written.drop("common").collect()}
+    sums = written.select(F.inline("common")).groupBy("word").agg(F.sum("n").alias("n"), F.sum("followers").alias("followers")).collect()
+    sums = {r.word: (r.n, r.followers) for r in sums}
+    common_counts = np.array([sums.get(w, (0, 0)) for w in common.view(np.int64).tolist()], np.int64).reshape(-1, 2)
     names = [rows[k].name if k in rows else "" for k in range(1 << bits)]
-    return Model(folder, names, sum(r.tokens for r in rows.values()), sum(r.words for r in rows.values()))
+    return Model(folder, names, sum(r.tokens for r in rows.values()), sum(r.words for r in rows.values()) + len(sums), common, common_counts)
 
 
 class Shard:
+    """A shard mapped into memory for as long as it is in use, so that a task never maps the whole trie."""
+
     def __init__(self, folder: str, name: str):
         arrays = read_arrays(folder, name)
-        self.words, self.counts, self.children = (EliasFano(arrays, x) for x in ("words", "counts", "children"))
-        self.child, self.share, self.rest = arrays["child"], arrays["share"], arrays["rest"]
+        self.words, self.counts, self.pairs, self.triples = (EliasFano(arrays, x) for x in ("words", "counts", "pairs", "triples"))
+        self.second, self.lowered, self.rest = arrays["second"], arrays["lowered"], arrays["rest"]
+        self.third, self.share = arrays["third"], arrays["share"]
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each word, -1 if unknown, and its count."""
+        """Count of each word here, and its number of different followers; 0 if unknown."""
         at = self.words.find(words)
         known = np.maximum(at, 0)
-        return at, np.where(at >= 0, self.counts[known + 1] - self.counts[known], 0)
+        return tuple(np.where(at >= 0, (x[known + 1] - x[known]).astype(np.int64), 0) for x in (self.counts, self.pairs))
 
-    def follow(self, at: np.ndarray, child: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of each word after the known context at ``at``: its own share, and the factor of the rest."""
-        begin, end = (self.children[x].astype(np.int64) for x in (at, at + 1))
-        found = successor(self.child, _CHILD_BITS, begin, end, child)
-        share = np.zeros(len(at))
-        share[found >= 0] = 10.0 ** (-self.share[found[found >= 0]].astype(float) / _STEPS_PER_DECADE)
-        return share, 10.0 ** (-self.rest[at].astype(float) / _STEPS_PER_DECADE)
+    def find_pairs(self, at: np.ndarray, child: np.ndarray) -> np.ndarray:
+        """Place of each pair of the known word at ``at`` and another, -1 if unknown."""
+        begin, end = (self.pairs[x].astype(np.int64) for x in (at, at + 1))
+        return successor(self.second, _CHILD_BITS, begin, end, child)
 
+    def follow(self, pair: np.ndarray, child: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each word after a known pair: its own share, and the factor of the rest."""
+        begin, end = (self.triples[x].astype(np.int64) for x in (pair, pair + 1))
+        found = successor(self.third, _THIRD_BITS, begin, end, child)
+        share = np.zeros(len(pair))
+        share[found >= 0] = _from_steps(self.share[found[found >= 0]])
+        return share, _from_steps(self.rest[pair])
 
-@lru_cache(maxsize=4096)
-def _shard(folder: str, name: str) -> Shard:
-    return Shard(folder, name)
 
+def token_scores(model: Model, tokens: np.ndarray, before: np.ndarray, texts: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token its training count, its log10 probability alone, and after what is before it.
 
-def token_scores(model: Model, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token its training count, its log10 probability alone, and after the token before it."""
+    That is the token in ``before`` or, where ``tokens`` are whole ``texts``, two
+    tokens for all but the first of a text.
+    """
     bits = (len(model.shards) - 1).bit_length()
     words, which = np.unique(np.concatenate([tokens, before]), return_inverse=True)
     own, context = which[: len(tokens)], which[len(tokens) :]
     bounds = np.searchsorted(words, np.arange(len(model.shards), dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(words)]
-    place, count = np.full(len(words), -1), np.zeros(len(words))
+    count, followers = np.zeros(len(words)), np.zeros(len(words))
     for k, name in enumerate(model.shards):
         if name and bounds[k + 1] > bounds[k]:
             part = slice(bounds[k], bounds[k + 1])
-            place[part], count[part] = _shard(model.folder, name).look_up(words[part])
+            count[part], followers[part] = Shard(model.folder, name).look_up(words[part])
+    spread = _is_common(words, model.common)
+    count[spread], followers[spread] = model.common_counts[np.searchsorted(model.common, words[spread])].T
     alone = (count + ADDED) / (model.tokens + ADDED * (model.words + 1))
-    share, rest = np.zeros(len(tokens)), np.ones(len(tokens))
-    order = np.argsort(context, kind="stable")
-    cuts = np.searchsorted(context[order], bounds)
-    child = tokens >> np.uint64(64 - _CHILD_BITS)
+
+    pair_share, share, rest = np.zeros(len(tokens)), np.zeros(len(tokens)), np.ones(len(tokens))
+    home = _homes(before, tokens, model.common, bits)
+    order = np.argsort(home.astype(np.uint16) if bits <= 16 else home, kind="stable")
+    cuts = np.searchsorted(home[order], np.arange(len(model.shards) + 1))
+    child = tokens >> _CUT
+    place = np.full(len(words), -1)
     for k, name in enumerate(model.shards):
         rows = order[cuts[k] : cuts[k + 1]]
+        if not name or not len(rows):
+            continue
+        shard = Shard(model.folder, name)
+        wanted = np.unique(context[rows])
+        place[wanted] = shard.words.find(words[wanted])
         rows = rows[place[context[rows]] >= 0]
-        if len(rows):
-            share[rows], rest[rows] = _shard(model.folder, name).follow(place[context[rows]], child[rows])
-    return count[own], np.log10(alone[own]), np.log10(share + rest * alone[own])
+        pair = shard.find_pairs(place[context[rows]], child[rows])
+        rows, pair = rows[pair >= 0], pair[pair >= 0]
+        pair_share[rows] = 10.0 ** ((shard.lowered[pair].astype(float) + _LEAST_STEP) / _STEPS_PER_DECADE) / count[context[rows]]
+        if not texts:
+            continue
+        # The pair is the context of the token after it.
+        inner = tokens[rows] != END
+        share[rows[inner] + 1], rest[rows[inner] + 1] = shard.follow(pair[inner], tokens[rows[inner] + 1] >> _THIRD_CUT)
+    left = np.where(count > 0, DISCOUNT * followers / np.maximum(count, 1), 1)[context]
+    return count[own], np.log10(alone[own]), np.log10(share + rest * (pair_share + left * alone[own]))
 
 
 def score_texts(docs: DataFrame, model: Model, keep: list[str] | None = None) -> DataFrame:
@@ -221,9 +331,9 @@ def score_texts(docs: DataFrame, model: Model, keep: list[str] | None = None) ->
     keep = keep or []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in passes(batch)):
+        for part in (p for batch in batches for p in passes(batch, size=_PASS_BYTES)):
             tokens, first = _tokens(part["text"])
-            count, alone, score = token_scores(model, tokens, _before(tokens, first))
+            count, alone, score = token_scores(model, tokens, _before(tokens, first), texts=True)
             sums = lambda x: np.add.reduceat(x, first[:-1])
             columns = {name: part[name] for name in ("doc_id", *keep)} | {
                 "n_tokens": pa.array(np.diff(first)),

@@ -73,6 +73,36 @@ def test_probabilities_sum_to_one_at_most(spark, texts, tmp_path):
         assert 0.9 < (10**score).sum() <= 1.0001
 
 
+def test_pairs_and_triples_seen_once_count(spark, tmp_path):
+    # Invented texts; one word is so common that its followers are spread over the shards.
+    rng = random.Random(8)
+    rows = [(d, " ".join("the" if rng.random() < 0.3 else f"w{int(rng.paretovariate(0.6)) % 500}" for _ in range(rng.randint(0, 40)))) for d in range(400)]
+    model = train_model(spark.createDataFrame(rows, "doc_id long, text string").where("doc_id < 300").repartition(3), str(tmp_path))
+    words, pairs, triples = Counter(), Counter(), Counter()
+    for _, text in rows[:300]:
+        tokens = [None, *text.split(), None]
+        words.update(tokens[1:])
+        pairs.update(zip(tokens, tokens[1:]))
+        triples.update(zip(tokens, tokens[1:], tokens[2:]))
+    after, after_pair = Counter(u for u, _ in pairs), Counter((u, v) for u, v, _ in triples)
+    n, size = sum(words.values()), len(words)
+
+    def probability(u, v, w, first):
+        p = (words[w] + 0.1) / (n + 0.1 * (size + 1))
+        if words[v]:
+            p = (max(pairs[v, w] - 0.6, 0) + 0.6 * after[v] * p) / words[v]
+        if pairs[u, v] and not first:
+            p = (max(triples[u, v, w] - 0.6, 0) + 0.6 * after_pair[u, v] * p) / pairs[u, v]
+        return p
+
+    assert len(model.common) and (model.tokens, model.words) == (n, size)
+    for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), model).collect():
+        tokens = [None, None, *rows[r.doc_id][1].split(), None]
+        exact = sum(math.log10(probability(*tokens[i - 2 : i + 1], i == 2)) for i in range(2, len(tokens)))
+        # Shares are rounded down to steps of a thirtieth of a decade, at most twice for a token.
+        assert exact - 2 * r.n_tokens / 30 <= r.score <= exact + 1e-6
+
+
 def test_empty_table(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = train_model(none, str(tmp_path))
