@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.staging import carried, carried_from, staged, with_carried
+from starmart.llm.staging import carried_from, staged, with_carried
 from starmart.llm.words import kept_texts, mix, passes, range_hashes, split_words
 
 ROUNDS = 3
@@ -42,8 +42,8 @@ _BLOCK = 1 << 21
 _NO_ID = -(1 << 63)
 _FAR = 1 << 40
 
-# One stretch: symbol, content, document, first window there, number of windows.
-STRETCH = np.dtype([("symbol", "u8"), ("content", "u8"), ("doc", "i8"), ("at", "i4"), ("n", "i4")])
+# One stretch: symbol, content, document, its row, first window there, number of windows.
+STRETCH = np.dtype([("symbol", "u8"), ("content", "u8"), ("doc", "i8"), ("row", "i8"), ("at", "i4"), ("n", "i4")])
 
 
 def parse(codes: np.ndarray, owner: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, ...]:
@@ -81,7 +81,7 @@ def parse(codes: np.ndarray, owner: np.ndarray, rounds: int = ROUNDS) -> tuple[n
     return name, start, low, high
 
 
-def stretches(codes: np.ndarray, first: np.ndarray, docs: np.ndarray, size: int) -> np.ndarray:
+def stretches(codes: np.ndarray, first: np.ndarray, docs: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
     """All windows of ``size`` words, as stretches; text i has the words first[i]:first[i + 1]."""
     counts = np.diff(first)
     n = np.maximum(counts - size + 1, 0)
@@ -116,19 +116,17 @@ def stretches(codes: np.ndarray, first: np.ndarray, docs: np.ndarray, size: int)
         place = (start[symbol[known]] - a[known]).astype(np.uint64)
         out["symbol"][known] = name[symbol[known]]
         out["content"][known] = mix(content[known] + place)
-    out["doc"], out["at"], out["n"] = docs[text[heads]], a - first[text[heads]], length
+    out["doc"], out["row"] = docs[text[heads]], keys[text[heads]]
+    out["at"], out["n"] = a - first[text[heads]], length
     return out
 
 
 def settle(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First occurrence of each stretch, in order, and all later ones."""
-    found = found[np.lexsort((found["at"], found["doc"], found["content"], found["symbol"]))]
+    found = found[np.lexsort((found["at"], found["row"], found["doc"], found["content"], found["symbol"]))]
     new = np.ones(len(found), bool)
     new[1:] = (found["symbol"][1:] != found["symbol"][:-1]) | (found["content"][1:] != found["content"][:-1])
-    head = found[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    # Rows that share an id are one document, whose passages do not repeat each other.
-    later = ~new & ((found["doc"] != head["doc"]) | (found["at"] != head["at"]))
-    return found[new], found[later]
+    return found[new], found[~new]
 
 
 def _blobs(found: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
@@ -152,7 +150,7 @@ def _from_blob(blob: bytes) -> np.ndarray:
 def _repeats(docs: DataFrame, cut: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """Windows that occurred before, and those still to be compared one by one.
 
-    ``cut`` turns a batch of ``docs`` into stretches.  Rows: ``doc``, ``at``,
+    ``cut`` turns a batch of ``docs`` into stretches.  Rows: ``key``, ``at``,
     ``n`` (windows from ``at`` on), ``repeat`` (false: still to be compared).
     """
     spark = docs.sparkSession
@@ -165,8 +163,8 @@ def _repeats(docs: DataFrame, cut: Callable[[pa.RecordBatch], np.ndarray]) -> Da
             first, later = settle(np.concatenate(held))
             held.clear()
             parts = list(_blobs(first, buckets))
-            # Repeats are settled; they go along by document.
-            later["symbol"] = later["doc"].view(np.uint64)
+            # Repeats are settled; they go along by row.
+            later["symbol"] = mix(later["row"])
             parts += [(~k, blob) for k, blob in _blobs(later, buckets)]
             return pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array([b for _, b in parts], pa.binary())], ["bucket", "blob"])
 
@@ -183,8 +181,8 @@ def _repeats(docs: DataFrame, cut: Callable[[pa.RecordBatch], np.ndarray]) -> Da
             for at in range(0, len(found), 100_000):
                 part = found[at : at + 100_000]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part["doc"]), pa.array(part["at"]), pa.array(part["n"]), pa.array(repeat[at : at + 100_000])],
-                    ["doc", "at", "n", "repeat"],
+                    [pa.array(part["row"]), pa.array(part["at"]), pa.array(part["n"]), pa.array(repeat[at : at + 100_000])],
+                    ["key", "at", "n", "repeat"],
                 )
 
         held = [np.zeros(0, STRETCH)]
@@ -202,12 +200,12 @@ def _repeats(docs: DataFrame, cut: Callable[[pa.RecordBatch], np.ndarray]) -> Da
         yield from rows(first[shared], np.zeros(int(shared.sum()), bool))
 
     sent = docs.mapInArrow(send, "bucket int, blob binary")
-    return sent.repartition("bucket").mapInArrow(receive, "doc long, at int, n int, repeat boolean")
+    return sent.repartition("bucket").mapInArrow(receive, "key long, at int, n int, repeat boolean")
 
 
-def _by_document(windows: DataFrame) -> DataFrame:
-    """One row per document: its windows as longs, ``at`` in the upper half and ``n`` in the lower."""
-    return windows.groupBy("doc").agg(F.collect_list(F.expr("shiftleft(cast(at as long), 32) + n")).alias("windows"))
+def _by_row(windows: DataFrame) -> DataFrame:
+    """One row per row of the input: its windows as longs, ``at`` in the upper half and ``n`` in the lower."""
+    return windows.groupBy("key").agg(F.collect_list(F.expr("shiftleft(cast(at as long), 32) + n")).alias("windows"))
 
 
 def _marked(windows: pa.Array, first: np.ndarray, total: int, size: int) -> np.ndarray:
@@ -229,16 +227,19 @@ def remove_repeats(docs: DataFrame, size: int = 20, carry: Sequence[str] = ()) -
     one.  Windows are judged on the texts as given.  One row per input row:
     ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words that stay,
     joined by single blanks.  A null or empty text has no words.  Rows without
-    an id come first in order; rows that share an id count as one document, so
-    a row given twice does not make its own text a repeat.  Columns to
+    an id come first in order.  Every row is a text of its own: of rows that
+    share an id, or have none, one keeps what they have in common.  Columns to
     ``carry`` come along in the struct ``row``.
     """
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc")
-    given = docs.select(doc, "text")
+    # Ids can be missing or repeated; keys are written once, so that every step sees the same.
+    columns = F.struct(*dict.fromkeys(["doc_id", "text", *carry])).alias("given")
+    keyed = staged(docs.select(F.monotonically_increasing_id().alias("key"), columns), "keyed-documents")
+    doc_id = F.col("given.doc_id").cast("long")
+    given = keyed.select("key", F.coalesce(doc_id, F.lit(_NO_ID)).alias("doc"), F.col("given.text").alias("text"))
 
     def all_windows(part: pa.RecordBatch) -> np.ndarray:
         words = split_words(part["text"])
-        return stretches(words.hashes(), words.first, part["doc"].to_numpy(), size)
+        return stretches(words.hashes(), words.first, part["doc"].to_numpy(), part["key"].to_numpy(), size)
 
     def listed_windows(part: pa.RecordBatch) -> np.ndarray:
         words = split_words(part["text"])
@@ -248,13 +249,14 @@ def remove_repeats(docs: DataFrame, size: int = 20, carry: Sequence[str] = ()) -
         at, row = (x[at + size <= words.first[row + 1]] for x in (at, row)) if len(counts) else (at, row)
         out = np.zeros(len(at), STRETCH)
         out["symbol"] = out["content"] = range_hashes(codes, at, at + size)
-        out["doc"], out["at"], out["n"] = part["doc"].to_numpy()[row], at - words.first[row], 1
+        out["doc"], out["row"] = (part[c].to_numpy()[row] for c in ("doc", "key"))
+        out["at"], out["n"] = at - words.first[row], 1
         return out
 
     found = staged(_repeats(given, all_windows), "repeated-stretches")
-    open_windows = _by_document(found.where("not repeat"))
-    compared = _repeats(given.join(open_windows, "doc"), listed_windows)
-    repeated = _by_document(found.where("repeat").unionByName(compared.where("repeat")))
+    open_windows = _by_row(found.where("not repeat"))
+    compared = _repeats(given.join(open_windows, "key"), listed_windows)
+    repeated = _by_row(found.where("repeat").unionByName(compared.where("repeat")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,14 +264,14 @@ def remove_repeats(docs: DataFrame, size: int = 20, carry: Sequence[str] = ()) -
                 words = split_words(part["text"])
                 removed = _marked(part["windows"], words.first, len(words.starts), size)
                 sums = np.concatenate([[0], np.cumsum(removed)])[words.first]
-                ids = part["doc"].to_numpy()
                 columns = {
-                    "doc_id": pa.array(ids, mask=ids == _NO_ID),
+                    "doc_id": part["doc_id"],
                     "n_words": pa.array(words.counts),
                     "n_removed": pa.array(np.diff(sums)),
                     "kept": kept_texts(words, ~removed),
                 }
                 yield pa.RecordBatch.from_pydict(columns | carried_from(part))
 
-    joined = docs.select(doc, "text", *carried(carry)).join(repeated, "doc", "left")
+    rows = [F.struct(*(F.col(f"given.`{c}`") for c in carry)).alias("row")] if carry else []
+    joined = keyed.select("key", doc_id.alias("doc_id"), F.col("given.text").alias("text"), *rows).join(repeated, "key", "left")
     return joined.mapInArrow(cut, with_carried("doc_id long, n_words long, n_removed long, kept string", joined))

@@ -68,6 +68,18 @@ def test_repeated_rows_and_empty_tables(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_without_an_id_are_texts_of_their_own(spark):
+    # Invented texts of different lengths: some without an id, some that share one.
+    passage = [f"p{i}" for i in range(30)]
+    text = lambda name, before, after: " ".join([f"{name}{i}" for i in range(before)] + passage + [f"{name}x{i}" for i in range(after)])
+    rows = [(None, text("a", 200, 5)), (None, "short text"), (None, text("b", 0, 90)), (None, None), (7, text("c", 50, 0)), (7, "other words"), (7, text("d", 3, 3)), (8, "x y z " * 5)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted(str(r.doc_id) for r in found) == sorted(str(d) for d, _ in rows)
+    assert sorted(r.n_removed for r in found) == [0, 0, 0, 0, 0, 30, 30, 30]
+    kept = " ".join(r.kept for r in found).split()
+    assert sorted(kept) == sorted([w for _, t in rows for w in (t or "").split() if w not in passage] + passage)
+
+
 def test_hashes_of_equal_windows_are_equal():
     from starmart.llm.words import window_hashes
 
