@@ -1,9 +1,9 @@
 """Quality rules: counts per document, fixed limits, and an isolation forest over the counts.
 
 The forest isolates documents by random splits of their statistics; those that
-few splits suffice to set apart are anomalous.  It is grown on documents
-labelled good, within the range of all documents (bounded samples of both), and
-documents labelled good or bad set the score from which one is rejected.
+few splits suffice to set apart are anomalous.  It is grown on a bounded sample
+of documents labelled good, within the range of all documents but the most
+extreme, and documents labelled good or bad set the score from which one is rejected.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.staging import carried, carried_from, with_carried
+from starmart.llm.staging import carried, carried_from, staged, with_carried
 from starmart.llm.words import ALNUM_WORDS, byte_hashes, mix, passes, range_hashes, split_words
 
 # Fixed limits: fewer words, or a larger share (in percent) of repeated words, and a document fails.
@@ -24,10 +24,11 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 
 # The forest: trees, documents per tree, and about how many labelled documents are used at most.
-# As many documents as all trees take show the range of all.
 TREES = 200
 TREE_ROWS = 256
 LABELLED_ROWS = 50_000
+# The share of documents at either end that does not count for the range of all.
+EXTREME = 0.005
 # Rejecting a good document weighs as much as keeping so many bad ones.
 GOOD_WEIGHT = 50
 
@@ -185,26 +186,40 @@ def _failed(counts: dict[str, np.ndarray]) -> np.ndarray:
     return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
 
 
+def _range(measured: DataFrame, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest shares of all documents within the fixed limits, a few extreme ones left aside."""
+    within = measured.where(f"n_words >= {MIN_WORDS} and 100 * n_repeat_words <= {MAX_REPEATED_PERCENT} * n_words")
+    seen = [F.sqrt((F.col(a) + _STEADYING * float(u)) / (F.col(b) + _STEADYING)) for (a, b), u in zip(_MADE_OF, usual)]
+    found = within.agg(*(F.percentile_approx(x, [EXTREME, 1 - EXTREME], 10_000) for x in seen)).first()
+    low, high = np.array([x or (0.0, 0.0) for x in found], float).T
+    return low, high
+
+
 def _fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, IsolationForest, float]:
-    """The usual shares, the forest and the score above which to reject, from bounded samples."""
+    """The usual shares, the forest and the score above which to reject.
+
+    All documents are measured; a bounded sample of those with an id reaches the driver.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in passes(batch)):
             found = rule_statistics(part["text"])
-            yield pa.RecordBatch.from_pydict({"quality": part["quality"]} | {c: pa.array(found[c]) for c in _MEASURED})
+            yield pa.RecordBatch.from_pydict({"quality": part["quality"], "sampled": part["sampled"]} | {c: pa.array(found[c]) for c in _MEASURED})
 
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")).where("quality is not null")
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")).where("quality is not null and doc_id is not null")
     # About LABELLED_ROWS rows at most, so every task can have them.
     known = F.broadcast(known.where(_sampled(known.count(), LABELLED_ROWS)).groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    wanted = docs.join(known, "doc_id", "left").where(_sampled(docs.count(), TREES * TREE_ROWS) | F.col("quality").isNotNull())
-    rows = wanted.select("quality", "text").mapInArrow(measure, "quality int, " + ", ".join(f"{c} long" for c in _MEASURED)).toPandas()
+    sampled = F.col("doc_id").isNotNull() & (_sampled(docs.count(), TREES * TREE_ROWS) | F.col("quality").isNotNull())
+    given = docs.join(known, "doc_id", "left").select("quality", sampled.alias("sampled"), "text")
+    measured = staged(given.mapInArrow(measure, "quality int, sampled boolean, " + ", ".join(f"{c} long" for c in _MEASURED)), "document-counts")
+    rows = measured.where("sampled").toPandas()
     counts = {c: rows[c].to_numpy() for c in _MEASURED}
     open_rows = ~_failed(counts)
     counts, quality = {c: x[open_rows] for c, x in counts.items()}, rows.quality.to_numpy(float)[open_rows]
     good = quality == 1 if (quality == 1).any() else np.ones(len(quality), bool)
     usual = shares({c: x[good] for c, x in counts.items()})
     seen = shares(counts, usual)
-    box = (seen.min(axis=0), seen.max(axis=0)) if len(seen) else (np.zeros(len(_MADE_OF)),) * 2
+    box = _range(measured, usual)
     forest = IsolationForest(seen[good], box)
     scores = forest.scores(seen)
     return usual, forest, threshold(scores[quality == 1], scores[quality == 0])

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
-from starmart.llm.quality import COUNTS, assess_quality, rule_statistics
+from starmart.llm.quality import _MEASURED, COUNTS, _range, assess_quality, rule_statistics
 
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
@@ -54,6 +55,17 @@ def test_labels_set_the_threshold(spark):
     assert sum(found[d] for d in range(8, 900, 8)) <= 3
 
 
+def test_one_extreme_document_leaves_the_range_alone(spark):
+    # Made-up counts: a thousand usual documents, with and without one full of symbols.
+    usual = np.array([5.0, 0.01, 0.1, 0.05])
+    row = lambda k, symbols: (100 + k % 7, 500 + k % 50, symbols, 0, 0, 10 + k % 3, 5 + k % 4, 450)
+    names = ", ".join(f"{c} long" for c in _MEASURED)
+    rows = [row(k, k % 4) for k in range(1000)]
+    plain, extreme = (_range(spark.createDataFrame(x, names), usual) for x in (rows, [*rows, row(0, 20_000)]))
+    # One document more shifts ranks a little; the least and greatest values would lie far apart.
+    assert np.allclose(plain, extreme, atol=0.01) and (plain[0] < plain[1]).all()
+
+
 def test_no_labels_and_no_documents(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(30))), (2, "few words")], "doc_id long, text string")
