@@ -58,27 +58,38 @@ LEAST_TAG, UNKNOWN_TAG = 0.001, 1.0
 def page_tokens(html: str) -> Iterator[tuple[str, str, bool]]:
     """Tags as ("<name" or "</name", "", inside) and texts as ("", text, inside).
 
-    ``inside`` tells whether the place is within a main element.  Texts of
-    elements that hold no running text are left out.
+    ``inside`` tells whether the place is within a main element.  Elements that
+    hold no running text give their opening tag alone.
     """
     # Open elements: name, whether it holds no running text, whether it is a main element.
     opened: list[tuple[str, bool, bool]] = []
     open_names: Counter[str] = Counter()
     hidden = main = at = 0
+    # What parts the words on either side of left-out blocks.
+    gap = ""
     for found in _MARKUP.finditer(html):
         if found.start() > at and not hidden:
-            yield "", html[at : found.start()], main > 0
+            yield "", gap + html[at : found.start()], main > 0
+            gap = ""
         at = found.end()
         if not found["name"]:
             continue
         name = found["name"].lower()
-        yield ("</" if found["close"] else "<") + name, "", main > 0
+        tag = ("</" if found["close"] else "<") + name, "", main > 0
+        left_out = hidden > 0
+        if not left_out:
+            yield tag
+        elif name == "br" or name not in INLINE:
+            gap = " "
         if found["close"]:
             while open_names[name]:
                 last, was_hidden, was_main = opened.pop()
                 open_names[last] -= 1
                 hidden, main = hidden - was_hidden, main - was_main
                 if last == name:
+                    # It may end an element around those left out.
+                    if left_out and not hidden and not was_hidden:
+                        yield tag
                     break
         elif name not in EMPTY and not found["attributes"].endswith("/"):
             # The page's own body and main elements stay, whatever they are called.
@@ -89,7 +100,7 @@ def page_tokens(html: str) -> Iterator[tuple[str, str, bool]]:
             open_names[name] += 1
             hidden, main = hidden + apart, main + (name in MAIN)
     if at < len(html) and not hidden:
-        yield "", html[at:], main > 0
+        yield "", gap + html[at:], main > 0
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:

@@ -31,6 +31,16 @@ def test_pages_without_marks_use_the_weights():
     assert main_text(html, weights) == "Some longer text that tells a story.\n\nEnd."
 
 
+def test_left_out_elements_cost_nothing():
+    # Invented page: a list of links between two short halves of an article.
+    weights = dict.fromkeys(["<li", "</li", "<a", "</a", "<ul", "</ul"], 9.7) | dict.fromkeys(["<p", "</p", "<aside", "<span", "<div", "</div", "<nav"], 0.001)
+    links = "<aside><ul>" + '<li><a href="/x">More</a></li>' * 5 + "</ul></aside>"
+    first, second = "The first half has a few words.", "The second half has a few words more."
+    assert main_text(f"<p>{first}</p>{links}<p>{second}</p>", weights) == f"{first}\n\n{second}"
+    assert main_text('one<span class="ad"><p>Buy</p></span>two', weights) == "one two"
+    assert main_text("<div><p>one two three<nav>menu</div>four", weights) == "one two three\n\nfour"
+
+
 def test_names_are_split_by_frequency():
     counts = {"free": 50, "bets": 20, "fr": 1, "ee": 1, "be": 30, "ts": 1}
     name = "freebetsq"
