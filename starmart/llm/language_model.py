@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -247,8 +248,6 @@ def train_model(docs: DataFrame, folder: str) -> Model:
 
 
 class Shard:
-    """A shard mapped into memory for as long as it is in use, so that a task never maps the whole trie."""
-
     def __init__(self, folder: str, name: str):
         arrays = read_arrays(folder, name)
         self.words, self.counts, self.pairs, self.triples = (EliasFano(arrays, x) for x in ("words", "counts", "pairs", "triples"))
@@ -275,6 +274,11 @@ class Shard:
         return share, _from_steps(self.rest[pair])
 
 
+@lru_cache(maxsize=4096)
+def _shard(folder: str, name: str) -> Shard:
+    return Shard(folder, name)
+
+
 def token_scores(model: Model, tokens: np.ndarray, before: np.ndarray, texts: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token its training count, its log10 probability alone, and after what is before it.
 
@@ -289,7 +293,7 @@ def token_scores(model: Model, tokens: np.ndarray, before: np.ndarray, texts: bo
     for k, name in enumerate(model.shards):
         if name and bounds[k + 1] > bounds[k]:
             part = slice(bounds[k], bounds[k + 1])
-            count[part], followers[part] = Shard(model.folder, name).look_up(words[part])
+            count[part], followers[part] = _shard(model.folder, name).look_up(words[part])
     spread = _is_common(words, model.common)
     count[spread], followers[spread] = model.common_counts[np.searchsorted(model.common, words[spread])].T
     alone = (count + ADDED) / (model.tokens + ADDED * (model.words + 1))
@@ -304,7 +308,7 @@ def token_scores(model: Model, tokens: np.ndarray, before: np.ndarray, texts: bo
         rows = order[cuts[k] : cuts[k + 1]]
         if not name or not len(rows):
             continue
-        shard = Shard(model.folder, name)
+        shard = _shard(model.folder, name)
         wanted = np.unique(context[rows])
         place[wanted] = shard.words.find(words[wanted])
         rows = rows[place[context[rows]] >= 0]
