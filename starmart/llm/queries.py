@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import contaminated, find_contamination
+from starmart.llm.fill_in_middle import fill_in_middle, restore_texts
 from starmart.llm.html_text import extract_main_text
 from starmart.llm.language_model import score_texts, train_model
 from starmart.llm.packing import pack_documents
 from starmart.llm.quality import COUNTS, assess_quality
+from starmart.llm.secret_scan import KINDS, find_secrets
 from starmart.llm.simhash import near_duplicates
 from starmart.llm.substring_dedup import remove_repeats
 from starmart.llm.token_counts import count_tokens
@@ -112,3 +114,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     found = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, cuts and digest, and the digest of the text restored from it."""
+    found = restore_texts(fill_in_middle(table(spark, folder, "documents")))
+    digests = (F.sha2(c, 256).alias(f"{c}_sha256") for c in ("output", "restored"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def secret_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of those that stand there as they are, and the places of all."""
+    found = find_secrets(table(spark, folder, "documents")).withColumn("plain", F.expr("filter(secrets, s -> not s.decoded)"))
+    places = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return found.select(
+        "doc_id",
+        *(F.expr(f"cast(size(filter(plain, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(F.expr(places.format("plain")), 256).alias("base_sha256"),
+        F.expr(places.format("secrets")).alias("spans"),
+    )
