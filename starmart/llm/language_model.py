@@ -45,6 +45,8 @@ _BLOCK_TOKENS = 2 << 20
 # Probabilities and counts are rounded down to one of 256 steps; the least count is 1 - D.
 _STEPS_PER_DECADE = 30
 _LEAST_STEP = int(np.floor(np.log10(1 - DISCOUNT) * _STEPS_PER_DECADE))
+# A shard is built in memory, so there are at least so many.
+_LEAST_SHARD_BITS = 8
 # Rows that show which words are very common, and how many such words there can be.
 _LAYOUT_ROWS, _MOST_COMMON = 1000, 1000
 
@@ -72,11 +74,6 @@ def _before(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _after(tokens: np.ndarray) -> np.ndarray:
-    """The token after each token; an end is followed by another."""
-    return np.where(tokens == END, END, np.append(tokens[1:], END))
-
-
 def _is_common(words: np.ndarray, common: np.ndarray) -> np.ndarray:
     return common[np.minimum(np.searchsorted(common, words), len(common) - 1)] == words if len(common) else np.zeros(len(words), bool)
 
@@ -115,7 +112,7 @@ def _squeeze(u: np.ndarray, v: np.ndarray, w: np.ndarray, n: np.ndarray) -> byte
     return np.array([len(words), len(pairs), len(u)]).tobytes() + b"".join(p.tobytes() for p in parts)
 
 
-def _unsqueeze(blob: bytes) -> tuple[np.ndarray, ...]:
+def _unsqueeze(blob: pa.Buffer) -> tuple[np.ndarray, ...]:
     n_words, n_pairs, n = np.frombuffer(blob, np.int64, 3).tolist()
     at = 24
 
@@ -187,16 +184,18 @@ def train_model(docs: DataFrame, folder: str) -> Model:
     Words are lower-cased (A-Z).  A null or empty text is an end alone.  An
     empty table gives a model that knows no word.
     """
-    bits = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-
+    bits = max(_LEAST_SHARD_BITS, (int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     common = _common_words(docs, bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
+        held: list[np.ndarray] = []
 
         def rows() -> pa.RecordBatch:
-            u, v, w = (np.concatenate(x) for x in zip(*held))
+            # Every text ends in an end, which also precedes the next text and follows itself.
+            around = np.concatenate([[END], *held, [END]])
             held.clear()
+            u, v, w = around[:-2], around[1:-1], around[2:]
+            w = np.where(v == END, END, w)
             home = _homes(u, v, common, bits)
             # Sorted by shard and the upper bits of each word; triples that these do not part are merged later.
             key = home.astype(np.uint64) << np.uint64(64 - bits) | (u << np.uint64(bits)) >> np.uint64(40) << np.uint64(40 - bits)
@@ -208,19 +207,18 @@ def train_model(docs: DataFrame, folder: str) -> Model:
             return pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array([b for _, b in parts], pa.binary())], ["shard", "triples"])
 
         for part in (p for batch in batches for p in passes(batch, size=_PASS_BYTES)):
-            tokens, first = _tokens(part["text"])
-            held.append((_before(tokens, first), tokens, _after(tokens)))
-            if sum(len(x[0]) for x in held) >= _BLOCK_TOKENS:
+            held.append(_tokens(part["text"])[0])
+            if sum(map(len, held)) >= _BLOCK_TOKENS:
                 yield rows()
         if held:
             yield rows()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Several shards may reach one task.
-        shards: dict[int, list[bytes]] = {}
+        shards: dict[int, list[pa.Buffer]] = {}
         for batch in batches:
-            for shard, blob in zip(batch["shard"].to_pylist(), batch["triples"].to_pylist()):
-                shards.setdefault(shard, []).append(blob)
+            for shard, blob in zip(batch["shard"].to_pylist(), batch["triples"]):
+                shards.setdefault(shard, []).append(blob.as_buffer())
         for shard in sorted(shards):
             rows = tuple(np.concatenate(x) for x in zip(*map(_unsqueeze, shards.pop(shard))))
             rows = _merge(rows, np.lexsort(rows[2::-1]))

@@ -52,15 +52,13 @@ def assign(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
         room[at] -= n
         cost[at] += LINEAR * n + QUADRATIC * n * n
 
-    filled, rest = 0, []
+    # A document too long for one sequence is cut into even parts, for a part that fills a sequence costs the most.
+    rest = []
     for doc, n in enumerate(lengths.tolist()):
-        for start in range(0, n - capacity + 1, capacity):
-            place(doc, start, capacity, filled)
-            filled += 1
-        if n % capacity:
-            rest.append((n % capacity, doc, n - n % capacity))
+        cuts = [n * k // -(-n // capacity) for k in range(-(-n // capacity) + 1)] if n else [0]
+        rest += [(end - start, doc, start) for start, end in zip(cuts, cuts[1:])]
     # The cost grows with the length, so longest first is dearest first.
-    for n, doc, start in sorted(rest, key=lambda x: (-x[0], x[1])):
+    for n, doc, start in sorted(rest, key=lambda x: (-x[0], *x[1:])):
         while n:
             fits = np.flatnonzero(room >= n)
             at = fits[cost[fits].argmin()] if len(fits) else room.argmax()

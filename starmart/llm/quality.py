@@ -29,6 +29,8 @@ TREE_ROWS = 256
 LABELLED_ROWS = 50_000
 # The share of documents at either end that does not count for the range of all.
 EXTREME = 0.005
+# Text that one numpy pass handles here: each byte takes part in many arrays.
+_PASS_BYTES = 1 << 20
 # Rejecting a good document weighs as much as keeping so many bad ones.
 GOOD_WEIGHT = 50
 
@@ -202,7 +204,7 @@ def _fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, IsolationFores
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in passes(batch)):
+        for part in (p for batch in batches for p in passes(batch, size=_PASS_BYTES)):
             found = rule_statistics(part["text"])
             yield pa.RecordBatch.from_pydict({"quality": part["quality"], "sampled": part["sampled"]} | {c: pa.array(found[c]) for c in _MEASURED})
 
@@ -239,7 +241,7 @@ def assess_quality(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = ()
     usual, forest, limit = _fit(given.select("doc_id", "text"), labels)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in passes(batch)):
+        for part in (p for batch in batches for p in passes(batch, size=_PASS_BYTES)):
             counts = rule_statistics(part["text"])
             failed, found = _failed(counts), forest.scores(shares(counts, usual))
             columns = {"doc_id": part["doc_id"]} | {c: pa.array(counts[c]) for c in COUNTS}

@@ -22,9 +22,13 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def carried(columns: Sequence[str]) -> list[Column]:
-    """Columns that an operator hands on unread, as the struct ``row``, so that no name can clash."""
-    return [F.struct(*columns).alias("row")] if columns else []
+def carried(columns: Sequence[str], within: str = "") -> list[Column]:
+    """Columns (``within`` a struct) that an operator hands on unread, as the struct ``row``, so that no name can clash.
+
+    The column ``text`` travels beside the struct, not in it too.
+    """
+    field = lambda c: F.lit(None).cast("string") if c == "text" else F.col(f"{within}`{c}`")
+    return [F.struct(*(field(c).alias(c) for c in columns)).alias("row")] if columns else []
 
 
 def with_carried(ddl: str, given: DataFrame) -> StructType:
@@ -34,4 +38,9 @@ def with_carried(ddl: str, given: DataFrame) -> StructType:
 
 
 def carried_from(part: pa.RecordBatch) -> dict[str, pa.Array]:
-    return {"row": part["row"]} if "row" in part.schema.names else {}
+    """The struct ``row``, if ``part`` has it, with its text."""
+    if "row" not in part.schema.names:
+        return {}
+    row = part["row"]
+    names = [row.type.field(k).name for k in range(row.type.num_fields)]
+    return {"row": pa.StructArray.from_arrays([part["text"] if n == "text" else c for n, c in zip(names, row.flatten())], names)}

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.staging import carried_from, staged, with_carried
+from starmart.llm.staging import carried, carried_from, staged, with_carried
 from starmart.llm.words import kept_texts, mix, passes, range_hashes, split_words
 
 ROUNDS = 3
@@ -272,6 +272,5 @@ def remove_repeats(docs: DataFrame, size: int = 20, carry: Sequence[str] = ()) -
                 }
                 yield pa.RecordBatch.from_pydict(columns | carried_from(part))
 
-    rows = [F.struct(*(F.col(f"given.`{c}`") for c in carry)).alias("row")] if carry else []
-    joined = keyed.select("key", doc_id.alias("doc_id"), F.col("given.text").alias("text"), *rows).join(repeated, "key", "left")
+    joined = keyed.select("key", doc_id.alias("doc_id"), F.col("given.text").alias("text"), *carried(carry, "given.")).join(repeated, "key", "left")
     return joined.mapInArrow(cut, with_carried("doc_id long, n_words long, n_removed long, kept string", joined))
