@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.elias_fano import EliasFano, encode, pack, successor
-from starmart.llm.mapped import read_arrays, write_arrays
+from starmart.llm.mapped import binary_views, read_arrays, write_arrays
 from starmart.llm.staging import staged
 from starmart.llm.words import LOWER, mix, passes, split_words
 
@@ -217,8 +217,8 @@ def train_model(docs: DataFrame, folder: str) -> Model:
         # Several shards may reach one task.
         shards: dict[int, list[pa.Buffer]] = {}
         for batch in batches:
-            for shard, blob in zip(batch["shard"].to_pylist(), batch["triples"]):
-                shards.setdefault(shard, []).append(blob.as_buffer())
+            for shard, blob in zip(batch["shard"].to_pylist(), binary_views(batch["triples"])):
+                shards.setdefault(shard, []).append(blob)
         for shard in sorted(shards):
             rows = tuple(np.concatenate(x) for x in zip(*map(_unsqueeze, shards.pop(shard))))
             rows = _merge(rows, np.lexsort(rows[2::-1]))

@@ -15,15 +15,24 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(found, fs.LocalFileSystem) else found), path
 
 
+def binary_views(column: pa.Array) -> list[pa.Buffer]:
+    """The values of a binary column without nulls, none of them copied."""
+    _, offsets, data = column.buffers()
+    kind = np.dtype(np.int64 if pa.types.is_large_binary(column.type) else np.int32)
+    bounds = np.frombuffer(offsets, kind, len(column) + 1, column.offset * kind.itemsize).tolist() if len(column) else [0]
+    return [data.slice(a, b - a) for a, b in zip(bounds, bounds[1:])]
+
+
 def write_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
-    """Write named arrays to one Arrow file."""
+    """Write named arrays to one Arrow file, each from a multiple of 8 bytes on, as mapped arrays need it."""
     files, path = open_folder(folder)
     files.create_dir(path)
     table = pa.table(
         {
             "name": pa.array(list(arrays)),
             "dtype": pa.array([a.dtype.str for a in arrays.values()]),
-            "data": pa.array([a.tobytes() for a in arrays.values()], pa.large_binary()),
+            "size": pa.array([len(a) for a in arrays.values()]),
+            "data": pa.array([a.tobytes() + bytes(-a.nbytes % 8) for a in arrays.values()], pa.large_binary()),
         }
     )
     with files.open_output_stream(f"{path}/{name}") as out, pa.ipc.new_file(out, table.schema) as writer:
@@ -33,8 +42,6 @@ def write_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
 def read_arrays(folder: str, name: str) -> dict[str, np.ndarray]:
     """The arrays of a file; their pages are read when they are used."""
     files, path = open_folder(folder)
-    table = pa.ipc.open_file(files.open_input_file(f"{path}/{name}")).read_all()
-    return {
-        str(row_name): np.frombuffer(table["data"][i].as_buffer(), table["dtype"][i].as_py())
-        for i, row_name in enumerate(table["name"].to_pylist())
-    }
+    found = pa.ipc.open_file(files.open_input_file(f"{path}/{name}")).get_batch(0)
+    named = zip(*(found[c].to_pylist() for c in ("name", "dtype", "size")), binary_views(found["data"]))
+    return {own: np.frombuffer(data, kind, size) for own, kind, size, data in named}
