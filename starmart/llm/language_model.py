@@ -40,13 +40,13 @@ _CHILD_BITS, _THIRD_BITS = 40, 32
 _CUT, _THIRD_CUT = np.uint64(64 - _CHILD_BITS), np.uint64(64 - _THIRD_BITS)
 # Text that one numpy pass handles here: each token takes part in many arrays.
 _PASS_BYTES = 2 << 20
+# Scoring visits every shard once a pass, so its passes are larger.
+_SCORE_BYTES = 6 << 20
 # Tokens a task counts before it sends them on.
 _BLOCK_TOKENS = 2 << 20
 # Probabilities and counts are rounded down to one of 256 steps; the least count is 1 - D.
 _STEPS_PER_DECADE = 30
 _LEAST_STEP = int(np.floor(np.log10(1 - DISCOUNT) * _STEPS_PER_DECADE))
-# A shard is built in memory, so there are at least so many.
-_LEAST_SHARD_BITS = 8
 # Rows that show which words are very common, and how many such words there can be.
 _LAYOUT_ROWS, _MOST_COMMON = 1000, 1000
 
@@ -184,7 +184,7 @@ def train_model(docs: DataFrame, folder: str) -> Model:
     Words are lower-cased (A-Z).  A null or empty text is an end alone.  An
     empty table gives a model that knows no word.
     """
-    bits = max(_LEAST_SHARD_BITS, (int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    bits = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     common = _common_words(docs, bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -333,7 +333,7 @@ def score_texts(docs: DataFrame, model: Model, keep: list[str] | None = None) ->
     keep = keep or []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in passes(batch, size=_PASS_BYTES)):
+        for part in (p for batch in batches for p in passes(batch, size=_SCORE_BYTES)):
             tokens, first = _tokens(part["text"])
             count, alone, score = token_scores(model, tokens, _before(tokens, first), texts=True)
             sums = lambda x: np.add.reduceat(x, first[:-1])
