@@ -140,5 +140,9 @@ ENTITY_TABLES: tuple[str, ...] = (
 )
 RAW_TABLES: tuple[str, ...] = (DIET_TABLE, NUTRIENT_TABLE) + ENTITY_TABLES[1:]
 
+# How many people live in each area, and which areas belong to which aggregate.
+POPULATION_TABLE = "area_population"
+MEMBERS_TABLE = "aggregate_members"
+
 # The world total is delivered as an area with this code; it is not a country.
 WORLD_CODE = "ZZ_TOTAL"

@@ -12,6 +12,7 @@ natural-key order, so a rerun on the same input writes identical tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,27 @@ def _ambiguous_removed(countries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept.select("country_id", "country_name"), reason
 
 
+MEASURES = {
+    "country_dietary_fact": "kcal_per_day",
+    "region_dietary_fact": "kcal_per_day",
+    "ghi_fact": "ghi",
+    "children_malnutrition_fact": "malnutrition_rate",
+}
+
+
+def published_totals(store: TableStore) -> DataFrame:
+    """Rows of each published table and, for facts, the sum of their measure, read back from the tables."""
+    parts = [
+        store.published(spec.name).agg(
+            F.lit(spec.name).alias("table_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.expr(f"sum({MEASURES.get(spec.name, 'CAST(NULL AS DOUBLE)')})").alias("measure_sum"),
+        )
+        for spec in WAREHOUSE_SCHEMA
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_warehouse_quarantined(
     inputs: wh.RawInputs, store: TableStore, stage: TableStore | None = None
 ) -> QuarantinedBuild:

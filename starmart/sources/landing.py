@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -23,7 +24,9 @@ from starmart.foods import (
     INDEX_MEASURE,
     INDEX_TABLE,
     MALNUTRITION_SOURCES,
+    MEMBERS_TABLE,
     NUTRIENT_TABLE,
+    POPULATION_TABLE,
 )
 from starmart.operators.reshape import project_rename
 
@@ -59,6 +62,11 @@ LANDING_SCHEMAS: dict[str, StructType] = {
         table: _entity_schema((measure, DoubleType()))
         for table, measure, _ in MALNUTRITION_SOURCES.values()
     },
+    POPULATION_TABLE: _entity_schema(("population", LongType())),
+    MEMBERS_TABLE: StructType(
+        [StructField(c, StringType()) for c in ("Aggregate", "Entity", "Code", "source_file")]
+        + [StructField("loaded_at", TimestampType())]
+    ),
 }
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.foods import RAW_TABLES
+from starmart.foods import MEMBERS_TABLE, POPULATION_TABLE, RAW_TABLES
 from starmart.session import build_session
 
 
@@ -51,6 +51,6 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB over the landing tables of ``folder``, one view per table."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in RAW_TABLES:
+    for table in (*RAW_TABLES, POPULATION_TABLE, MEMBERS_TABLE):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.jobs import analysis_jobs, delivery_jobs, quality_jobs, warehouse_jobs
+from starmart.jobs import analysis_jobs, delivery_jobs, keyed_jobs, quality_jobs, warehouse_jobs
 
 from .conftest import duck
 from .frames import assert_same_rows
 
-MODULES = (warehouse_jobs, quality_jobs, analysis_jobs, delivery_jobs)
+MODULES = (warehouse_jobs, quality_jobs, analysis_jobs, delivery_jobs, keyed_jobs)
 
 
 def _cases():
