@@ -72,6 +72,24 @@ def test_approx_neighbours_recall_and_exact_similarities(spark, sf001):
     assert approx.groupby(["country_id", "year"]).size().max() <= 5
 
 
+def test_recall_holds_in_a_year_of_many_cells(spark):
+    # Made-up diets around a few hundred centres: 6,000 in one year make 188 cells.
+    rng = np.random.default_rng(8)
+    vectors = np.abs(rng.normal(size=(300, 24))[rng.integers(300, size=6000)] + 0.4 * rng.normal(size=(6000, 24)))
+    rows = [(f"C{i:05d}", 2000, 2000, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    points = spark.createDataFrame(rows, "country_id string, year int, _g int, vec array<double>").persist()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -1)
+    truth = {(i, int(j)) for i, best in enumerate(np.argsort(-scores, axis=1)[:, :5]) for j in best}
+
+    def recall(**how) -> float:
+        found = dv.rank_neighbours(dv.cell_candidates(points, points, 5, "cosine", True, cell_size=32, **how)).collect()
+        return len(truth & {(int(r.country_id[1:]), int(r.neighbor_id[1:])) for r in found}) / len(truth)
+
+    assert recall(probes=4) < 0.9 <= recall(recall=0.95)
+
+
 def _numpy_kmeans(ids, pts, k=8, rounds=100):
     order = sorted(range(len(ids)), key=lambda i: ids[i])
     centres = [pts[order[0]]]
