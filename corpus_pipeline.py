@@ -30,9 +30,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Rows without an id stay: nothing tells which of them to keep."""
-    copies = near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group the row with the least id stays, one of them if several have it; rows without an id come last."""
+    # Ids can be missing or repeated; keys are written once, so that every step sees the same.
+    keyed = staged(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")), "keyed-rows")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
+    placed = groups.join(keyed.select("key", "row.doc_id"), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    kept = placed.groupBy("component_id").agg(first.alias("first"))
+    copies = placed.join(kept, "component_id").where("key <> first").select("key")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
