@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that one numpy pass handles; a longer text is a pass of its own.
-PASS_BYTES = 4 << 20
+PASS_BYTES = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C13)  # odd, so it has an inverse modulo 2**64
 _STEP_INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
