@@ -1,55 +1,85 @@
 """Benchmark decontamination: where documents repeat passages of benchmark items.
 
-Each task indexes its share of the documents, a few megabytes of text at a
-time, with an FM-index over word numbers and searches it for all windows of the
+Each task indexes its share of the documents, a megabyte of text at a time,
+with an FM-index over word numbers and searches it for all windows of the
 benchmark at once.  Words that no item holds are left out of the index first:
-no window can reach across them.  The benchmark goes to the tasks in blocks of
-bounded size; a benchmark of several blocks takes as many passes over the
-documents, each adding to what the last one found.
+no window can reach across them.
+
+Spark tasks write the benchmark's windows to files in the shared scratch folder,
+in blocks of bounded size.  Search tasks map one block after another, so neither
+they nor the driver ever hold a large benchmark whole.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.fm_index import SEPARATOR, FMIndex
+from starmart.llm.mapped import read_arrays, write_arrays
 from starmart.llm.staging import carried, carried_from, with_carried
 from starmart.llm.words import ALNUM_WORDS, LOWER, Words, passes, split_words
-
-# Characters of benchmark text sent to the tasks at a time.
-BLOCK_CHARS = 16 << 20
+from starmart.session import scratch_folder
+
+# Bytes of benchmark text whose windows make one block; a longer item is a block of its own.
+BLOCK_BYTES = 2 << 20
+
+
+def phrase_arrays(items: pa.RecordBatch, size: int) -> dict[str, np.ndarray]:
+    """The distinct windows of some items (``item_id`` and ``text``, strings) as arrays; empty if no item has a word."""
+    words = split_words(items["text"], ALNUM_WORDS, LOWER)
+    if not len(words.starts):
+        return {}
+    codes = words.hashes()
+    vocabulary = np.unique(codes)
+    numbers = np.searchsorted(vocabulary, codes) + 1
+    n = np.where(words.counts > 0, np.maximum(words.counts - size + 1, 1), 0)
+    owner = np.repeat(np.arange(len(items)), n)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + words.first[owner]
+    inside = np.arange(size) < np.minimum(words.counts[owner], size)[:, None]
+    windows = np.where(inside, numbers[np.minimum(at[:, None] + np.arange(size), len(numbers) - 1)], 0)
+    distinct, which = np.unique(windows, axis=0, return_inverse=True)
+    order = np.argsort(which.ravel(), kind="stable")
+    names = [name.encode() for name in pc.fill_null(items["item_id"], "").to_pylist()]
+    return {
+        "vocabulary": vocabulary,
+        "words": distinct.ravel(),
+        "lengths": (distinct > 0).sum(axis=1),
+        # Items by phrase: those of phrase i are items[first[i]:first[i + 1]].
+        "items": owner[order],
+        "first": np.searchsorted(which.ravel()[order], np.arange(len(distinct) + 1)),
+        # Each name is followed by one more byte, so that there are bytes even if all names are empty.
+        "names": np.frombuffer(b"".join(name + b"\n" for name in names), np.uint8),
+        "name_ends": np.cumsum([len(name) + 1 for name in names]),
+    }
 
 
 class Phrases:
-    """The distinct windows of some benchmark items, as word numbers."""
+    """One block of benchmark windows, as word numbers."""
 
-    def __init__(self, items: list[tuple[str, str]], size: int):
-        words = split_words(pa.array([text for _, text in items]), ALNUM_WORDS, LOWER)
-        codes = words.hashes()
-        self.vocabulary = np.unique(codes)
-        numbers = np.searchsorted(self.vocabulary, codes) + 1
-        n = np.where(words.counts > 0, np.maximum(words.counts - size + 1, 1), 0)
-        owner = np.repeat(np.arange(len(items)), n)
-        at = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + words.first[owner]
-        lengths = np.minimum(words.counts[owner], size)
-        inside = np.arange(size) < lengths[:, None]
-        table = np.where(inside, numbers[np.minimum(at[:, None] + np.arange(size), len(numbers) - 1)], 0) if len(at) else np.zeros((0, size), np.int64)
-        self.words, which = np.unique(table, axis=0, return_inverse=True)
-        self.lengths = (self.words > 0).sum(axis=1)
-        # Items by phrase: those of phrase i are items[first[i]:first[i + 1]].
-        order = np.argsort(which.ravel(), kind="stable")
-        self.items = np.array([name for name, _ in items], object)[owner[order]]
-        self.first = np.searchsorted(which.ravel()[order], np.arange(len(self.words) + 1))
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self.vocabulary, self.lengths = arrays["vocabulary"], arrays["lengths"]
+        self.words = arrays["words"].reshape(len(self.lengths), -1)
+        self._items, self._first = arrays["items"], arrays["first"]
+        self._names, self._name_ends = arrays["names"], arrays["name_ends"]
+
+    def items(self, phrase: int) -> Iterator[str]:
+        """Ids of the items that hold a phrase."""
+        for item in self._items[self._first[phrase] : self._first[phrase + 1]].tolist():
+            begin = self._name_ends[item - 1] if item else 0
+            yield self._names[begin : self._name_ends[item] - 1].tobytes().decode()
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All occurrences in ``words``: the phrase and the word it begins at."""
         none = np.zeros(0, np.int64)
-        if not len(self.words) or not len(words.starts):
+        if not len(words.starts):
             return none, none
         codes = words.hashes()
         number = np.searchsorted(self.vocabulary, codes)
@@ -76,15 +106,28 @@ class Phrases:
         return phrase, opens[stretch] + at - places[stretch]
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
-    block, held = [], 0
-    for row in benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        block.append((row[0] or "", row[1]))
-        held += len(row[1])
-        if held >= BLOCK_CHARS:
-            yield block
-            block, held = [], 0
-    yield block
+@lru_cache(maxsize=1)
+def read_phrases(folder: str, name: str) -> Phrases:
+    """A block as a task last read it: a benchmark of one block is opened once per worker."""
+    return Phrases(read_arrays(folder, name))
+
+
+def write_phrases(benchmark: DataFrame, size: int, folder: str) -> list[str]:
+    """Write the windows of ``benchmark`` (``item_id``, ``text``) under ``folder``; return the names of the blocks."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in passes(batch, size=BLOCK_BYTES)):
+            arrays = phrase_arrays(part, size)
+            if arrays:
+                # An attempt of a task writes files of its own; only those of the one that ends well are named.
+                name = f"phrases-{uuid.uuid4().hex}"
+                write_arrays(folder, name, arrays)
+                yield pa.RecordBatch.from_pydict({"name": [name]})
+
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    held = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = items.repartition(-(-held // BLOCK_BYTES) or 1)
+    return sorted(row["name"] for row in dealt.mapInArrow(write, "name string").collect())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, carry: Sequence[str] = ()) -> DataFrame:
@@ -99,54 +142,37 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, ca
     along in the struct ``row``.
     """
 
-    def search(phrases: Phrases, more: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (p for batch in batches for p in passes(batch)):
-                words = split_words(part["text"], ALNUM_WORDS, LOWER)
+    folder = scratch_folder(docs.sparkSession, "benchmark-phrases")
+    blocks = write_phrases(benchmark, size, folder)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in passes(batch)):
+            words = split_words(part["text"], ALNUM_WORDS, LOWER)
+            edges = np.zeros(len(words.starts) + 1, np.int64)
+            items: list[set[str]] = [set() for _ in range(len(part))]
+            for block in blocks:
+                phrases = read_phrases(folder, block)
                 phrase, at = phrases.find(words)
-                edges = np.zeros(len(words.starts) + 1, np.int64)
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + phrases.lengths[phrase], -1)
                 row = np.searchsorted(words.first, at, "right") - 1
-                found: dict[int, set[str]] = {}
                 for r, p in np.unique(np.stack([row, phrase]), axis=1).T.tolist():
-                    found.setdefault(r, set()).update(phrases.items[phrases.first[p] : phrases.first[p + 1]])
-                before = part["spans"].to_pylist()
-                for r, spans in enumerate(before):
-                    for span in spans:
-                        edges[words.first[r] + span["begin"]] += 1
-                        edges[words.first[r] + span["end"]] -= 1
-                hit = np.cumsum(edges[:-1]) > 0
-                sums = np.concatenate([[0], np.cumsum(hit)])[words.first]
-                spans = [_spans(hit[a:b]) if n else [] for a, b, n in zip(words.first[:-1], words.first[1:], np.diff(sums))]
-                items = [sorted({*old, *found.get(r, ())}) for r, old in enumerate(part["items"].to_pylist())]
-                columns = {
-                    "doc_id": part["doc_id"],
-                    "n_words": pa.array(words.counts),
-                    "n_hit": pa.array(np.diff(sums)),
-                    "spans": pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
-                    "items": pa.array(items, pa.list_(pa.string())),
-                }
-                yield pa.RecordBatch.from_pydict(columns | ({"text": part["text"]} if more else {}) | carried_from(part))
-
-        return run
+                    items[r].update(phrases.items(p))
+            hit = np.cumsum(edges[:-1]) > 0
+            sums = np.concatenate([[0], np.cumsum(hit)])[words.first]
+            spans = [_spans(hit[a:b]) if n else [] for a, b, n in zip(words.first[:-1], words.first[1:], np.diff(sums))]
+            columns = {
+                "doc_id": part["doc_id"],
+                "n_words": pa.array(words.counts),
+                "n_hit": pa.array(np.diff(sums)),
+                "spans": pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
+                "items": pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+            }
+            yield pa.RecordBatch.from_pydict(columns | carried_from(part))
 
     out = "doc_id long, n_words long, n_hit long, spans array<struct<begin: long, end: long>>, items array<string>"
-    found = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        "text",
-        F.expr("cast(array() as array<struct<begin: long, end: long>>)").alias("spans"),
-        F.expr("cast(array() as array<string>)").alias("items"),
-        *carried(carry),
-    )
-    blocks = _blocks(benchmark)
-    block = next(blocks)
-    while block is not None:
-        following = next(blocks, None)
-        more = following is not None
-        found = found.mapInArrow(search(Phrases(block, size), more), with_carried(out + ", text string" * more, found))
-        block = following
-    return found
+    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried(carry))
+    return given.mapInArrow(search, with_carried(out, given))
 
 
 def _spans(hit: np.ndarray) -> list[dict[str, int]]:

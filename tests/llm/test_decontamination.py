@@ -32,10 +32,10 @@ def plain_search(docs, items, size=13):
     return out
 
 
-@pytest.mark.parametrize("block_chars", [1 << 20, 400])
-def test_marks_equal_a_plain_search(spark, monkeypatch, block_chars):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 400])
+def test_marks_equal_a_plain_search(spark, monkeypatch, block_bytes):
     # Invented items and documents, with passages cut anywhere, in other case and with other punctuation.
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     rng = random.Random(4)
     word = lambda: rng.choice(["la", "né", "42", "word"]) + str(rng.randrange(3))
     items = [(i, " ".join(word() for _ in range(rng.choice([2, 5, 13, 20, 40])))) for i in range(25)]
@@ -55,6 +55,13 @@ def test_marks_equal_a_plain_search(spark, monkeypatch, block_chars):
     assert all(sum(s.end - s.begin for s in r.spans) == r.n_hit for r in rows)
 
 
+def test_items_without_an_id(spark):
+    # Invented rows; an item without an id counts under the empty name.
+    docs = spark.createDataFrame([(None, "one two"), (None, "one two"), (1, "two")], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, "One, two!")], "item_id long, text string")
+    assert sorted((r.n_words, r.n_hit, r["items"]) for r in find_contamination(docs, bench).collect()) == [(1, 0, []), (2, 2, [""]), (2, 2, [""])]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
