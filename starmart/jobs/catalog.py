@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from starmart.jobs import analysis_jobs, delivery_jobs, keyed_jobs, quality_jobs, refresh_jobs, vector_jobs, warehouse_jobs
+from starmart.jobs import analysis_jobs, delivery_jobs, keyed_jobs, quality_jobs, refresh_jobs, stream_jobs, vector_jobs, warehouse_jobs
 
-_MODULES = (warehouse_jobs, quality_jobs, refresh_jobs, analysis_jobs, delivery_jobs, keyed_jobs, vector_jobs)
+_MODULES = (warehouse_jobs, quality_jobs, refresh_jobs, stream_jobs, analysis_jobs, delivery_jobs, keyed_jobs, vector_jobs)
 
 JOBS = {
     name: getattr(module, name)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.foods import ENTITY_TABLES
+from starmart.operators.dimensions import surrogate_keys
 from starmart.plans import warehouse as wh
 from starmart.plans.build import build_warehouse_quarantined
 from starmart.sources import landing
@@ -73,15 +74,15 @@ class IncrementalRefresh:
             out = out.unionByName(p)
         return out
 
-    def pending(self) -> list[tuple[str, str, object]]:
-        """Files not yet taken up, in load-time order (file metadata only, no rows)."""
+    def pending(self) -> DataFrame:
+        """Files not yet taken up, numbered from 1 in load-time order."""
         todo = self.delivered_files().join(
             self.processed().select("table_name", "source_file", "loaded_at"),
             ["table_name", "source_file", "loaded_at"],
             "left_anti",
         )
-        rows = todo.orderBy("loaded_at", "table_name", "source_file").collect()
-        return [(r["table_name"], r["source_file"], r["loaded_at"]) for r in rows]
+        # The numbers rest on a checkpoint, so they stay as they are while batches are recorded.
+        return surrogate_keys(todo, ["loaded_at", "table_name", "source_file"], "number", "long")
 
     def _next_batch(self) -> int:
         row = self.processed().agg(F.max("batch").alias("b")).first()
@@ -105,16 +106,17 @@ class IncrementalRefresh:
     def take_up(self, max_batches: int | None = None) -> RefreshResult:
         """Apply pending files batch by batch; stop after ``max_batches`` if given."""
         pending = self.pending()
-        batch = self._next_batch()
-        applied = 0
-        for start in range(0, len(pending), self.batch_files):
-            if max_batches is not None and applied >= max_batches:
-                break
-            self.apply_batch(pending[start : start + self.batch_files], batch)
-            batch += 1
-            applied += 1
-        left = max(0, len(pending) - applied * self.batch_files)
-        return RefreshResult(applied, left, None)
+        total = pending.count()
+        batches = -(-total // self.batch_files)
+        if max_batches is not None:
+            batches = min(batches, max_batches)
+        first = self._next_batch()
+        for k in range(batches):
+            # The driver holds the file names of one batch at a time.
+            own = pending.where(F.col("number").between(k * self.batch_files + 1, (k + 1) * self.batch_files))
+            files = own.select("table_name", "source_file", "loaded_at").collect()
+            self.apply_batch([tuple(f) for f in files], first + k)
+        return RefreshResult(batches, max(0, total - batches * self.batch_files), None)
 
     def accumulated_inputs(self) -> wh.RawInputs:
         def raw(table: str) -> DataFrame:

@@ -30,4 +30,15 @@ def test_replayed_batch_is_not_applied_twice(spark, sf0001, tmp_path):
     for table in refreshed:
         a, b = store.published(table), whole.published(table)
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-    assert refresh.pending() == []
+    assert refresh.pending().isEmpty()
+
+
+def test_batches_follow_load_times(spark, sf0001, tmp_path):
+    refresh = IncrementalRefresh(spark, sf0001, str(tmp_path / "state"), batch_files=7)
+    delivered = refresh.delivered_files().count()
+    assert refresh.take_up(max_batches=0).pending_files == delivered
+    first, rest = refresh.take_up(max_batches=2), refresh.take_up()
+    assert (first.batches_applied, first.pending_files, rest.pending_files) == (2, delivered - 14, 0)
+    log = refresh.processed().orderBy("batch", "loaded_at", "table_name", "source_file").collect()
+    keys = [(r.loaded_at, r.table_name, r.source_file) for r in log]
+    assert len(keys) == delivered and keys == sorted(keys)

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.foods import DIET_MEASURES
+from starmart.foods import DIET_MEASURES, ENTITY_TABLES
+from starmart.jobs import stream_jobs
 from starmart.operators.snapshot import latest_per_key
 from starmart.sources.landing import LANDING_SCHEMAS
 from starmart.streaming import deliveries as st
@@ -94,3 +95,20 @@ def test_replayed_snapshot_batch_gives_the_same_state(spark, tmp_path, compact_e
     snapshot.merge(batches[1], 1)
     snapshot.merge(batches[2], 2)
     assert sorted(map(tuple, snapshot.read().collect())) == before
+
+
+def test_scheduled_streams_take_up_what_arrived(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.store.warehouse_root", lambda _: str(tmp_path / "warehouse"))
+    folder = str(tmp_path / "landing")
+    for table in ENTITY_TABLES:
+        spark.read.parquet(f"{sf0001}/{table}.parquet").limit(50).write.parquet(f"{folder}/{table}.parquet")
+    first = stream_jobs.follow_diet_long(spark, folder).count()
+    assert stream_jobs.follow_diet_long(spark, folder).count() == first
+    _deliver(spark, _diet_rows()[:2], f"{folder}/dietary_composition.parquet")
+    assert stream_jobs.follow_diet_long(spark, folder).count() == first + 6
+    names = {r.country_name for r in stream_jobs.follow_diet_snapshot(spark, folder).select("country_name").collect()}
+    assert {"Alpha", "Region"} <= names
+    kinds = stream_jobs.follow_prevalence_snapshot(spark, folder).select("malnutrition_type").distinct()
+    assert kinds.count() == 3
+    loads = stream_jobs.follow_daily_loads(spark, folder).groupBy("table_name").agg(F.sum("rows")).collect()
+    assert dict(map(tuple, loads)) == {t: 50 + 4 * (t == "dietary_composition") for t in ENTITY_TABLES}
