@@ -10,17 +10,23 @@ name or by what their class, id or role calls them, give no words.
 
 from __future__ import annotations
 
-import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from starmart.llm.mapped import read_arrays, write_arrays
+from starmart.llm.staging import staged
 from starmart.llm.words import passes
+from starmart.session import scratch_folder
 
 # A comment, an element whose content is not text, or a tag; quoted values may hold ">".
 _MARKUP = re.compile(
@@ -53,6 +59,10 @@ MAIN = ("article", "main")
 WORD = 1.0
 # The least a tag costs, and what a tag never seen in labelled pages does.
 LEAST_TAG, UNKNOWN_TAG = 0.001, 1.0
+# Pages can make up any number of tag names; their costs are dealt into files of this size.
+TAGS_PER_FILE = 1 << 20
+# Spark's xxhash64 starts from this seed.
+HASH_SEED = 42
 
 
 def page_tokens(html: str) -> Iterator[tuple[str, str, bool]]:
@@ -103,7 +113,7 @@ def page_tokens(html: str) -> Iterator[tuple[str, str, bool]]:
         yield "", gap + html[at:], main > 0
 
 
-def main_text(html: str, weights: dict[str, float]) -> str:
+def main_text(html: str, weights: dict[str, float] | TagCosts) -> str:
     """The blocks of the best stretch, white space narrowed, joined by blank lines."""
     texts: list[tuple[int, int, str]] = []  # place of the token, block, text
     total, begin, best, span = 0.0, 0, 0.0, (0, 0)
@@ -130,11 +140,28 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     return "\n\n".join(x for x in (" ".join("".join(parts).split()) for parts in blocks.values()) if x)
 
 
-def learn_weights(pages: DataFrame) -> dict[str, float]:
-    """Cost of each tag from all ``pages`` (``html``) that mark their main text.
+class TagCosts:
+    """Learned costs in files that tasks map; each file has the hashes of some tags, in order, and their costs."""
+
+    def __init__(self, folder: str, names: list[str]):
+        self._files = [read_arrays(folder, name) for name in names]
+        self.get = lru_cache(maxsize=1 << 14)(self._find)
+
+    def _find(self, tag: str, default: float) -> float:
+        code = np.array(xxh64_intdigest(tag, HASH_SEED), np.uint64).astype(np.int64)
+        for found in self._files:
+            at = np.searchsorted(found["code"], code)
+            if at < len(found["code"]) and found["code"][at] == code:
+                return float(found["cost"][at])
+        return default
+
+
+def learn_costs(pages: DataFrame, folder: str) -> list[str]:
+    """Learn the cost of each tag from all ``pages`` (``html``) that mark their main text.
 
     A tag costs the logarithm of how much more often it stands outside the main
-    text than inside, and a trifle if it is more usual inside.
+    text than inside, and a trifle if it is more usual inside.  The costs go to
+    files under ``folder``, whose names are returned.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,15 +172,24 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
             yield pa.RecordBatch.from_pydict({"tag": [t for t, _ in seen], "inside": [i for _, i in seen], "n": list(seen.values())},
                                              pa.schema([("tag", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if len(batch)]
+        if held:
+            rows = pa.Table.from_batches(held)
+            name = f"tags-{uuid.uuid4().hex}"
+            write_arrays(folder, name, {c: rows[c].to_numpy() for c in rows.column_names})
+            yield pa.RecordBatch.from_pydict({"name": [name]})
+
     labelled = pages.where(" or ".join(f"html ilike '%<{name}%'" for name in MAIN)).select("html")
-    by_tag = labelled.mapInArrow(count, "tag string, inside boolean, n long").groupBy("tag").agg(
-        F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")
+    counts = labelled.mapInArrow(count, "tag string, inside boolean, n long").groupBy("tag").agg(
+        F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("outside")
     )
-    # Names that pages made up are rare; the usual ones are a few hundred.
-    rows = by_tag.orderBy(F.desc("n"), "tag").limit(1000).collect()
-    total_in, total_out = sum(r.inside for r in rows) + 1, sum(r.n - r.inside for r in rows) + 1
-    odds = {r.tag: math.log((r.n - r.inside + 0.5) / total_out) - math.log((r.inside + 0.5) / total_in) for r in rows}
-    return {tag: max(LEAST_TAG, x) for tag, x in odds.items()}
+    by_tag = staged(counts, "tag-counts")
+    tags, inside, outside = by_tag.agg(F.count("tag"), F.coalesce(F.sum("inside"), F.lit(0)), F.coalesce(F.sum("outside"), F.lit(0))).first()
+    odds = F.log((F.col("outside") + 0.5) / (outside + 1)) - F.log((F.col("inside") + 0.5) / (inside + 1))
+    costs = by_tag.select(F.xxhash64("tag").alias("code"), F.greatest(F.lit(LEAST_TAG), odds).alias("cost"))
+    dealt = costs.repartition(-(-tags // TAGS_PER_FILE) or 1).sortWithinPartitions("code")
+    return sorted(row["name"] for row in dealt.mapInArrow(write, "name string").collect())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -164,12 +200,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     words outside menus and the like, has an empty text.  Repeated rows are
     kept; a column of the input named ``text`` is replaced.
     """
-    weights = learn_weights(pages)
+    folder = scratch_folder(pages.sparkSession, "tag-costs")
+    files = learn_costs(pages, folder)
     kept = [c for c in pages.columns if c not in ("html", "text")]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs = TagCosts(folder, files)
         for part in (p for batch in batches for p in passes(batch, "html")):
-            found = [main_text(html or "", weights) for html in part["html"].to_pylist()]
+            found = [main_text(html or "", costs) for html in part["html"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(found, pa.string())], [*kept, "text"])
 
     given = pages.select(*kept, "html")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from starmart.llm.html_text import extract_main_text, main_text
+import math
+
+from starmart.llm import html_text
+from starmart.llm.html_text import TagCosts, extract_main_text, learn_costs, main_text
 from starmart.llm.url_filter import best_split, filter_urls
 
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
@@ -41,6 +44,20 @@ def test_left_out_elements_cost_nothing():
     assert main_text("<div><p>one two three<nav>menu</div>four", weights) == "one two three\n\nfour"
 
 
+def test_costs_cover_every_tag(spark, tmp_path, monkeypatch):
+    # Invented pages with more tag names than one file takes: x-N stands outside the main text, y-N inside.
+    monkeypatch.setattr(html_text, "TAGS_PER_FILE", 100)
+    pages = [(f"<x-{k}></x-{k}><main><y-{k}>word</y-{k}></main>",) for k in range(600)] + [(None,), ("<z>unmarked</z>",)]
+    files = learn_costs(spark.createDataFrame(pages, "html string"), str(tmp_path))
+    costs = TagCosts(str(tmp_path), files)
+    assert len(files) > 1
+    # 1800 tags inside (with </main) and 1800 outside (with <main), each name once.
+    assert all(abs(costs.get(f"<x-{k}", 0.0) - math.log(1.5 / 0.5)) < 0.01 for k in range(600))
+    assert {costs.get(f"</y-{k}", 0.0) for k in range(600)} == {html_text.LEAST_TAG}
+    assert costs.get("<z", 7.0) == 7.0
+    assert learn_costs(spark.createDataFrame([], "html string"), str(tmp_path)) == []
+
+
 def test_names_are_split_by_frequency():
     counts = {"free": 50, "bets": 20, "fr": 1, "ee": 1, "be": 30, "ts": 1}
     name = "freebetsq"
