@@ -30,11 +30,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 class WaveletMatrix:
-    """Counts how often a number occurs among the first ones of a sequence."""
+    """Counts how often a number below ``numbers`` occurs among the first ones of a sequence."""
 
-    def __init__(self, values: np.ndarray):
+    def __init__(self, values: np.ndarray, numbers: int):
         self.levels: list[tuple[int, int, np.ndarray]] = []  # bit, zeros, ones before each place
-        for bit in reversed(range(max(1, int(values.max(initial=0)).bit_length()))):
+        # Levels for all numbers asked for, not just those that occur: others would be taken for one of these.
+        for bit in reversed(range(max(1, (numbers - 1).bit_length()))):
             ones = values >> bit & 1
             before = np.concatenate([[0], np.cumsum(ones)])
             self.levels.append((bit, len(values) - int(before[-1]), before))
@@ -51,13 +52,13 @@ class WaveletMatrix:
 
 
 class FMIndex:
-    """Finds all places of phrases in ``text``, a sequence of numbers that ends in a separator."""
+    """Finds all places of phrases in ``text``, a sequence of numbers below ``numbers`` that ends in a separator."""
 
     def __init__(self, text: np.ndarray, numbers: int):
         places = suffix_array(text)
         self.last = text[places - 1]  # the word before each suffix, in order of the suffixes
         self.before = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=numbers))])
-        self.words = WaveletMatrix(self.last)
+        self.words = WaveletMatrix(self.last, numbers)
         # A walk back stops at the start of its stretch at the latest.
         self.sampled = (places % _SAMPLED == 0) | (self.last == SEPARATOR)
         self.sample_rank = np.cumsum(self.sampled) - 1

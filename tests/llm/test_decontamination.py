@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from starmart.llm import decontamination
 from starmart.llm.decontamination import find_contamination
+from starmart.llm.fm_index import SEPARATOR, FMIndex
 
 
 def words_of(text: str | None) -> list[str]:
@@ -55,6 +57,18 @@ def test_marks_equal_a_plain_search(spark, monkeypatch, block_bytes):
     assert all(sum(s.end - s.begin for s in r.spans) == r.n_hit for r in rows)
 
 
+def test_phrases_of_words_the_text_lacks():
+    # The text's numbers need two bits, those of the phrases up to seven.
+    text = np.array([1, 2, 3, 1, 2, SEPARATOR, 2, 2, SEPARATOR])
+    phrases = np.array([(a, b) for a in range(1, 100) for b in range(100)])
+    lengths = (phrases > 0).sum(axis=1)
+    index = FMIndex(text, 100)
+    low, high = index.search(phrases, lengths)
+    for phrase, n, a, b in zip(phrases.tolist(), lengths, low, high):
+        expected = [at for at in range(len(text) - n + 1) if text[at : at + n].tolist() == phrase[:n]]
+        assert sorted(index.locate(np.arange(a, b))) == expected
+
+
 def test_items_without_an_id(spark):
     # Invented rows; an item without an id counts under the empty name.
     docs = spark.createDataFrame([(None, "one two"), (None, "one two"), (1, "two")], "doc_id long, text string")
