@@ -30,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.mapped import open_folder
+from starmart.files import open_folder
 
 # Split points of a node, and rows that a leaf is meant to hold.
 SPLITS = 16

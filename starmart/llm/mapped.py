@@ -4,15 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
-
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or address, and the path there."""
-    if folder.startswith("/"):
-        return fs.LocalFileSystem(use_mmap=True), folder
-    found, path = fs.FileSystem.from_uri(folder)
-    return (fs.LocalFileSystem(use_mmap=True) if isinstance(found, fs.LocalFileSystem) else found), path
+from starmart.files import open_folder
 
 
 def binary_views(column: pa.Array) -> list[pa.Buffer]:

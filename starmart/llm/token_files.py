@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.mapped import open_folder
+from starmart.files import open_folder
 from starmart.llm.tokenizer import ENCODE_BYTES, encoder, with_end
 from starmart.llm.words import passes
 from starmart.session import reliable_checkpoint

@@ -59,6 +59,12 @@ def test_blocked_top_k_equals_brute_force(spark, block_size):
             assert any(abs(s - r["similarity"]) < 1e-12 for o, s in expected[(r["country_id"], r["year"])])
 
 
+def test_comparisons_copy_no_vectors(spark):
+    rows, df = _points(spark)
+    points = df.withColumn("_g", F.col("year"))
+    assert dv.blocked_top_k(points, points, ["_g"], 5, 7).count() == 5 * len(rows)
+
+
 def test_approx_neighbours_recall_and_exact_similarities(spark, sf001):
     plan = wh.WarehousePlan(wh.landing_inputs(spark, sf001))
     exact = dv.diet_similarity_top5(plan.country_dietary_fact).toPandas()
