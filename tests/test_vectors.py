@@ -65,6 +65,12 @@ def test_comparisons_copy_no_vectors(spark):
     assert dv.blocked_top_k(points, points, ["_g"], 5, 7).count() == 5 * len(rows)
 
 
+def test_searching_more_cells_copies_no_vectors(spark):
+    rows, df = _points(spark)
+    points = df.withColumn("_g", F.col("year"))
+    assert dv.cell_candidates(points, points, 5, "cosine", True, cell_size=10, probes=4).count() == 5 * len(rows)
+
+
 def test_approx_neighbours_recall_and_exact_similarities(spark, sf001):
     plan = wh.WarehousePlan(wh.landing_inputs(spark, sf001))
     exact = dv.diet_similarity_top5(plan.country_dietary_fact).toPandas()
