@@ -4,7 +4,9 @@ Each loader reads files under a schema declared for every column of the
 file, checks the header, fails on malformed rows, renames columns to their
 short names and writes the raw table.  The table is first written to a fresh
 staging folder and only then copied over the previous raw table, so a file
-that fails to parse leaves the previous table in place.
+that fails to parse leaves the previous table in place.  Loaders return the
+rows of the staging folder, which stay readable when a later load replaces the
+table.
 """
 
 from __future__ import annotations
@@ -52,7 +54,8 @@ def prevalence_csv_columns(kind: str) -> list:
 def _publish(spark: SparkSession, df: DataFrame, name: str, store: TableStore | None) -> DataFrame:
     store = store or TableStore(spark)
     staged = store.staging(f"load-{name}").write(df, name)
-    return store.write(staged, name)
+    store.write(staged, name)
+    return staged
 
 
 def load_dietary(spark: SparkSession, paths: str | Sequence[str], store: TableStore | None = None) -> DataFrame:

@@ -55,6 +55,17 @@ def test_malformed_index_files_leave_the_table_alone(spark, tmp_path, header, ro
     assert [tuple(r) for r in store.read("global_hunger_index_raw").collect()] == [("Alpha", "ALP", 2000, 5.5)]
 
 
+def test_loaded_rows_stay_readable_when_the_table_is_replaced(spark, tmp_path):
+    # Invented deliveries.
+    store = TableStore(spark, str(tmp_path / "tables"))
+    for name, code in (("one", "ALP"), ("two", "BET")):
+        (tmp_path / f"{name}.csv").write_text(",".join(HEADER) + f"\nArea,{code},2000,5.5,\n")
+    first = loads.load_index(spark, str(tmp_path / "one.csv"), store)
+    loads.load_index(spark, str(tmp_path / "two.csv"), store)
+    assert [r.country_id for r in first.collect()] == ["ALP"]
+    assert [r.country_id for r in store.read("global_hunger_index_raw").collect()] == ["BET"]
+
+
 def test_blank_codes_and_names_join_nothing(spark):
     rows = [("Ashan", ""), ("Belor", ""), ("Ceril", " "), ("", "DDD"), ("  ", "EEE"), ("Ashan", "AAA")]
     table = spark.createDataFrame([(n, c, 2000) for n, c in rows], "Entity string, Code string, Year int")
