@@ -1,11 +1,12 @@
 """Incremental refresh: take up newly delivered files in batches, then rebuild.
 
 Delivered files are taken up in load-time order, a fixed number of files per
-batch.  A batch copies the rows of its files into an accumulated raw area
-(one folder per batch, overwritten if the batch is replayed) and then records
-its files in a processed-files log.  A run may stop after any batch; the next
+batch.  All batches of a run are copied together, so the landing tables are
+read once however many files arrived: their rows go into an accumulated raw
+area (one folder per run, named by its first batch), then a processed-files log
+records each file and its batch.  A run may stop after any batch; the next
 run finds the files the log lacks and carries on with the next batch number.
-A batch replayed after a crash rewrites the same folder, so no row is applied
+A run repeated after a crash rewrites the same folder, so no row is applied
 twice and none is lost.
 
 The nine tables are rebuilt from the accumulated raw rows by the build that
@@ -89,33 +90,33 @@ class IncrementalRefresh:
         return 0 if row is None or row["b"] is None else int(row["b"]) + 1
 
     def apply_batch(self, files: list[tuple[str, str, object]], batch: int) -> None:
+        """Take up the given (table, file, load time) as one batch."""
+        taken = self.spark.createDataFrame(files, "table_name string, source_file string, loaded_at timestamp")
+        self._apply(taken.withColumn("batch", F.lit(batch).cast("long")), batch)
+
+    def _apply(self, taken: DataFrame, first: int) -> None:
+        """Copy the rows of the files ``taken``, whose batches begin with ``first``, and record the files."""
         for table in ENTITY_TABLES:
-            own = [(f, loaded) for t, f, loaded in files if t == table]
-            if not own:
-                continue
             # A file may be delivered again later under the same name.
-            taken = self.spark.createDataFrame(own, "source_file string, loaded_at timestamp")
-            rows = landing.read_landing(self.spark, self.landing_dir, table).where(F.col("source_file").isin([f for f, _ in own]))
-            rows = rows.join(taken, ["source_file", "loaded_at"], "left_semi")
-            rows.write.mode("overwrite").parquet(f"{self.raw_path(table)}/batch={batch}")
-        log = self.spark.createDataFrame(
-            [(t, f, ts, batch) for t, f, ts in files], LOG_SCHEMA
-        )
-        log.write.mode("append").parquet(self.log_path)
+            own = taken.where(F.col("table_name") == table).select("source_file", "loaded_at")
+            rows = landing.read_landing(self.spark, self.landing_dir, table)
+            rows = rows.join(own, ["source_file", "loaded_at"], "left_semi")
+            rows.write.mode("overwrite").parquet(f"{self.raw_path(table)}/batch={first}")
+        log = taken.select("table_name", "source_file", "loaded_at", "batch")
+        log.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def take_up(self, max_batches: int | None = None) -> RefreshResult:
-        """Apply pending files batch by batch; stop after ``max_batches`` if given."""
+        """Apply the batches of pending files, the first ``max_batches`` if given."""
         pending = self.pending()
         total = pending.count()
         batches = -(-total // self.batch_files)
         if max_batches is not None:
             batches = min(batches, max_batches)
-        first = self._next_batch()
-        for k in range(batches):
-            # The driver holds the file names of one batch at a time.
-            own = pending.where(F.col("number").between(k * self.batch_files + 1, (k + 1) * self.batch_files))
-            files = own.select("table_name", "source_file", "loaded_at").collect()
-            self.apply_batch([tuple(f) for f in files], first + k)
+        if batches:
+            first = self._next_batch()
+            batch = F.floor((F.col("number") - 1) / self.batch_files) + first
+            taken = pending.where(F.col("number") <= batches * self.batch_files)
+            self._apply(taken.withColumn("batch", batch.cast("long")), first)
         return RefreshResult(batches, max(0, total - batches * self.batch_files), None)
 
     def accumulated_inputs(self) -> wh.RawInputs:

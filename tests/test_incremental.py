@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from starmart.foods import ENTITY_TABLES
 from starmart.plans import build as builds
+from starmart.plans import incremental
 from starmart.plans import warehouse as wh
 from starmart.plans.incremental import IncrementalRefresh
 from starmart.store import TableStore
@@ -33,6 +34,15 @@ def test_replayed_batch_is_not_applied_twice(spark, sf0001, tmp_path):
     assert refresh.pending().isEmpty()
 
 
+def test_many_batches_read_the_landing_tables_once(spark, sf0001, tmp_path, monkeypatch):
+    refresh = IncrementalRefresh(spark, sf0001, str(tmp_path / "state"), batch_files=1)
+    read, seen = incremental.landing.read_landing, []
+    monkeypatch.setattr(incremental.landing, "read_landing", lambda *a: seen.append(a[2]) or read(*a))
+    assert refresh.take_up().batches_applied > 5
+    # Once for the names of the files and once for their rows.
+    assert sorted(seen) == sorted(2 * ENTITY_TABLES)
+
+
 def test_batches_follow_load_times(spark, sf0001, tmp_path):
     refresh = IncrementalRefresh(spark, sf0001, str(tmp_path / "state"), batch_files=7)
     delivered = refresh.delivered_files().count()
