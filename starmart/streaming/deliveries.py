@@ -77,10 +77,11 @@ def start_diet_long_stream(
 class VersionedSnapshot:
     """A keyed snapshot table kept current by micro-batches.
 
-    Batch ``n`` writes only its own latest rows, to ``<path>/batch_<n>``; every
-    ``compact_every`` batches the whole state is merged into
-    ``<path>/version_<n>``.  ``<path>/_commits`` then records the batch.  A
-    reader merges the last version with the batches since, under the
+    Batch ``n`` writes only its own latest rows, to ``<path>/batch_<n>``.  Every
+    ``compact_every`` batches are merged into one folder ``<path>/version_<n>``,
+    as many of those into a greater one, and so on, so a row is written again
+    only as often as there are levels.  ``<path>/_commits`` then records the
+    batch.  A reader merges the few folders that hold all batches, under the
     latest-delivery rule, so replaying a batch after a failure changes nothing
     and a late delivery never replaces a row with a greater load time.
     """
@@ -101,37 +102,50 @@ class VersionedSnapshot:
     def _version_path(self, batch_id: int) -> str:
         return f"{self.path}/version_{batch_id:012d}"
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The last version and the batches since, ``compact_every`` folders at most."""
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to ``batch_id``, are merged when it is written."""
+        done, span = batch_id + 1, 1
+        if self.compact_every == 1:
+            return done
+        while done % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return span
+
+    def _folders(self, first: int, last: int) -> list[str]:
+        """The folders that hold the batches ``first`` to ``last``, which are numbered without gaps."""
+        folders = []
+        while last >= first:
+            span = self._span(last)
+            folders.append(self._version_path(last) if span > 1 else self._batch_path(last))
+            last -= span
+        return folders
+
+    def _last_batch(self) -> int | None:
         try:
-            log = self.spark.read.schema("batch_id long, compacted boolean").parquet(self.commits)
+            log = self.spark.read.schema("batch_id long").parquet(self.commits)
         except AnalysisException as error:
             if not path_missing(error):
                 raise
-            return []
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        version = log.where("compacted").agg(F.max("batch_id")).first()[0]
-        since = log if version is None else log.where(F.col("batch_id") > version)
-        batches = [self._batch_path(r["batch_id"]) for r in since.select("batch_id").distinct().collect()]
-        return batches if version is None else [self._version_path(version), *batches]
+            return None
+        return log.agg(F.max("batch_id")).first()[0]
 
     def _merged(self, folders: list[str]) -> DataFrame:
         return latest_per_key(self.spark.read.parquet(*folders), self.keys)
 
     def read(self) -> DataFrame | None:
         """The current state; None before the first batch."""
-        folders = self._folders()
-        return self._merged(folders) if folders else None
+        last = self._last_batch()
+        return None if last is None else self._merged(self._folders(0, last))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         latest_per_key(batch, self.keys).write.mode("overwrite").parquet(self._batch_path(batch_id))
-        compacted = (batch_id + 1) % self.compact_every == 0
-        if compacted:
-            state = self._merged([*self._folders(before=batch_id), self._batch_path(batch_id)])
+        span = self._span(batch_id)
+        if span > 1:
+            before = self._folders(batch_id - span + 1, batch_id - 1)
+            state = self._merged([*before, self._batch_path(batch_id)])
             state.write.mode("overwrite").parquet(self._version_path(batch_id))
-        entry = F.lit(batch_id).cast("long").alias("batch_id"), F.lit(compacted).alias("compacted")
-        self.spark.range(1).select(*entry).write.mode("append").parquet(self.commits)
+        entry = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+        entry.write.mode("append").parquet(self.commits)
 
 
 def start_upsert_stream(

@@ -97,6 +97,16 @@ def test_replayed_snapshot_batch_gives_the_same_state(spark, tmp_path, compact_e
     assert sorted(map(tuple, snapshot.read().collect())) == before
 
 
+def test_snapshot_rows_are_rewritten_once_a_level(spark, tmp_path):
+    # Made-up batches of one row each.
+    snapshot = st.VersionedSnapshot(spark, str(tmp_path / "snap"), ["k"], compact_every=2)
+    for i in range(6):
+        snapshot.merge(spark.sql(f"SELECT {i} AS k, 'f' AS source_file, timestamp'2020-01-01' AS loaded_at"), i)
+    assert sorted(r.k for r in snapshot.read().collect()) == list(range(6))
+    versions = sorted((tmp_path / "snap").glob("version_*"))
+    assert [spark.read.parquet(str(v)).count() for v in versions] == [2, 4, 2]
+
+
 def test_scheduled_streams_take_up_what_arrived(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr("starmart.store.warehouse_root", lambda _: str(tmp_path / "warehouse"))
     folder = str(tmp_path / "landing")
