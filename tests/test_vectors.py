@@ -71,6 +71,18 @@ def test_searching_more_cells_copies_no_vectors(spark):
     assert dv.cell_candidates(points, points, 5, "cosine", True, cell_size=10, probes=4).count() == 5 * len(rows)
 
 
+def test_neighbours_are_ranked_where_they_are_found(spark):
+    _, df = _points(spark)
+    points = df.withColumn("_g", F.col("year"))
+    for found in (dv.blocked_top_k(points, points, ["_g"], 5, 7), dv.cell_candidates(points, points, 5, "cosine", True, cell_size=10)):
+        ranked = dv.rank_neighbours(found)
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        # Shuffled are the queries, to deal them into blocks, and the sizes of groups; neither vectors again nor neighbours.
+        assert plan.count("Exchange hashpartitioning") + plan.count("Exchange REPARTITION") <= 2 and "Window" not in plan
+        per_point = ranked.groupBy("country_id", "year").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+        assert all(r.ranks == list(range(1, len(r.ranks) + 1)) for r in per_point.collect())
+
+
 def test_approx_neighbours_recall_and_exact_similarities(spark, sf001):
     plan = wh.WarehousePlan(wh.landing_inputs(spark, sf001))
     exact = dv.diet_similarity_top5(plan.country_dietary_fact).toPandas()
