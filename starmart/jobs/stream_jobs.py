@@ -48,7 +48,7 @@ def follow_prevalence_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def follow_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Count newly arrived rows and files per table and day of loading and return all counts."""
-    own = TableStore(spark, TableStore(spark).path("streams/daily_loads"))
+    own = TableStore(spark, TableStore(spark).path("streams/daily_counts"))
     streams = {table: _arriving(spark, folder, table) for table in ENTITY_TABLES}
     st.run_available(st.start_loads_per_day_stream(streams, own.path("table"), own.path("progress")))
     return st.loads_per_day(own.read("table"))

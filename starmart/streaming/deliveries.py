@@ -193,9 +193,9 @@ def start_loads_per_day_stream(
 ) -> StreamingQuery:
     """Row counts per (table, UTC day of load time, delivered file), late rows included.
 
-    No watermark: a delivery arriving late still lands in its own day.  The
-    state holds one row per (table, day, file), so it grows with the number of
-    deliveries, not with rows.  Each micro-batch rewrites the complete result.
+    Each micro-batch counts its own rows only and writes them to
+    ``<output>/batch=<n>``, so its work does not grow with what was counted
+    before and a replay replaces its own counts.  ``loads_per_day`` adds them up.
     """
     parts = [
         df.select(F.lit(name).alias("table_name"), "source_file", "loaded_at") for name, df in streams.items()
@@ -203,30 +203,32 @@ def start_loads_per_day_stream(
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    counts = stacked.groupBy("table_name", F.window("loaded_at", "1 day").alias("w"), "source_file").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.select(
+        counts = df.groupBy("table_name", F.window("loaded_at", "1 day").alias("w"), "source_file").agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+        # A row per delivered file and day: no more files than can be written at once.
+        counts.coalesce(df.sparkSession.sparkContext.defaultParallelism).select(
             "table_name",
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "source_file",
             "rows",
-        ).write.mode("overwrite").parquet(output)
+        ).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
+        stacked.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def loads_per_day(per_file: DataFrame) -> DataFrame:
-    """Rows and distinct files per (table, day) from the per-file daily counts."""
-    return per_file.groupBy("table_name", "window_start", "window_end").agg(
+def loads_per_day(per_batch: DataFrame) -> DataFrame:
+    """Rows and distinct files per (table, day) from the daily counts of all micro-batches."""
+    day = ["table_name", "window_start", "window_end"]
+    per_file = per_batch.groupBy(*day, "source_file").agg(F.sum("rows").alias("rows"))
+    return per_file.groupBy(*day).agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("files")
     )

@@ -79,6 +79,18 @@ def test_loads_per_day_counts_late_files(spark, tmp_path):
     assert got == {("2021-05-01 00:00:00", 3, 1), ("2020-05-01 00:00:00", 2, 1)}
 
 
+def test_each_batch_of_loads_counts_only_its_own_rows(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / name) for name in ("src", "out", "ckpt"))
+    for wave in _diet_rows():
+        _deliver(spark, [wave], src)
+        streams = {"dietary_composition": st.read_deliveries(spark, src, "dietary_composition", 1)}
+        st.run_available(st.start_loads_per_day_stream(streams, out, ckpt))
+    written = spark.read.parquet(out)
+    assert sorted((r["batch"], r["source_file"], r["rows"]) for r in written.collect()) == [
+        (0, "diet/b.csv", 2), (1, "diet/a.csv", 2), (2, "diet/b.csv", 1)
+    ]
+
+
 @pytest.mark.parametrize("compact_every", [1, 2, 16])
 def test_replayed_snapshot_batch_gives_the_same_state(spark, tmp_path, compact_every):
     schema = LANDING_SCHEMAS["dietary_composition"]
