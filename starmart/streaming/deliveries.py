@@ -60,7 +60,9 @@ def start_diet_long_stream(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append long diet rows to the Parquet folder ``sink``, exactly once across restarts."""
-    rows = diet_long_rows(read_deliveries(spark, source, "dietary_composition", files_per_batch))
+    # A row becomes one per food: even a batch of one large file is spread over all cores before that.
+    arrived = read_deliveries(spark, source, "dietary_composition", files_per_batch)
+    rows = diet_long_rows(arrived.repartition(spark.sparkContext.defaultParallelism))
     return (
         rows.writeStream.format("parquet")
         .outputMode("append")

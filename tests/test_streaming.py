@@ -51,6 +51,14 @@ def test_long_stream_is_exactly_once_across_restarts(spark, tmp_path):
     assert got.count() == 8
 
 
+def test_one_large_file_is_unpivoted_by_several_tasks(spark, tmp_path):
+    src, sink = str(tmp_path / "src"), tmp_path / "sink"
+    _deliver(spark, [_diet_rows()[0] * 20], src)
+    st.run_available(st.start_diet_long_stream(spark, src, str(sink), str(tmp_path / "ckpt"), files_per_batch=1))
+    assert spark.read.parquet(str(sink)).count() == 40
+    assert len(list(sink.glob("part-*.parquet"))) > 1
+
+
 def test_upsert_stream_never_rolls_back(spark, tmp_path):
     waves = _diet_rows()
     src = str(tmp_path / "src")
