@@ -4,18 +4,17 @@ For each key the rows of the latest delivery win: greatest load time, then
 greatest source file; exact repeats collapse.  Applying deliveries one by one
 as upserts in load-time order gives the same table.
 
-The plan avoids ranking all rows of a key inside one task (a window over a
-key that holds a third of all rows would do exactly that): the winning (load
-time, file) per key comes from a grouped max over the narrow columns, which
-counts map-side; the winners are kept by a semi join, which adaptive execution
-can split when one key is skewed; and only their rows are then de-duplicated.
+Rows are shuffled once, by key.  Only rows of rank 1 are wanted, so each task
+drops those that a later delivery among its own rows replaces before it shuffles
+them: a key delivered again and again costs few rows.  What is left is already
+together by key, so repeats are removed where they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,12 +22,7 @@ def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("loaded_at", "source_file")
 ) -> DataFrame:
     """Rows of the latest delivery per key; NULL key values are equal to each other."""
-    winners = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_latest"))
-    renamed = winners.select(
-        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
-        *[F.col(f"_latest.{o}").alias(f"_order_{i}") for i, o in enumerate(order)],
-    )
-    condition = [df[k].eqNullSafe(renamed[f"_key_{i}"]) for i, k in enumerate(keys)] + [
-        df[o] == renamed[f"_order_{i}"] for i, o in enumerate(order)
-    ]
-    return df.join(renamed, condition, "left_semi").distinct()
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(o).desc() for o in order])
+    latest = df.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
+    # A delivery without a load time or a name cannot be placed in order.
+    return latest.where(" AND ".join(f"`{o}` IS NOT NULL" for o in order)).distinct()

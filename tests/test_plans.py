@@ -7,6 +7,7 @@ import re
 import pytest
 
 from starmart.jobs import analysis_jobs
+from starmart.operators.snapshot import latest_per_key
 from starmart.plans import warehouse as wh
 
 
@@ -68,3 +69,11 @@ def test_wide_diet_rows_are_not_shuffled_to_join_the_countries(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text and "Exchange hashpartitioning" not in text
+
+
+def test_merging_deliveries_shuffles_the_rows_once(spark):
+    rows = spark.createDataFrame([], "k string, year int, value double, loaded_at timestamp, source_file string")
+    text = _plan(latest_per_key(rows, ["k", "year"]))
+    assert text.count("Exchange hashpartitioning") == 1 and "Join" not in text
+    # What a later delivery replaces is dropped before the shuffle.
+    assert "WindowGroupLimit" in text.split("Exchange hashpartitioning")[1]
