@@ -106,14 +106,25 @@ WAREHOUSE_SCHEMA: tuple[TableSpec, ...] = (
 SPECS_BY_NAME: dict[str, TableSpec] = {s.name: s for s in WAREHOUSE_SCHEMA}
 
 
+# Rows that one task sorts, at most and at least; between them all cores get a share.
+MOST_SORTED_ROWS = 2_000_000
+LEAST_SORTED_ROWS = 100_000
+
+
 def sorted_load(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Order rows ascending by ``keys`` for writing.
 
     A range shuffle: the keys are composite (entity, year, member), so even an
-    entity holding a large share of rows spreads over many ranges.  Sorted
-    files carry tight Parquet min/max statistics for later filters.
+    entity holding a large share of rows spreads over many ranges.  The rows are
+    counted first and more rows make more ranges, so what a task sorts does not
+    grow with the table.  Sorted files carry tight Parquet min/max statistics for
+    later filters.
     """
-    return df.orderBy(*keys) if keys else df
+    if not keys:
+        return df
+    rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    ranges = 1 + max(rows // MOST_SORTED_ROWS, min(cores - 1, rows // LEAST_SORTED_ROWS))
+    return df.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table: str, path: str) -> DataFrame:

@@ -123,6 +123,13 @@ def test_positional_insert_swaps_fat_and_protein(spark, tmp_path):
     assert got["protein_per_kcal"] == 0.0625 and got["fat_per_kcal"] == 0.125
 
 
+def test_more_rows_are_sorted_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr("starmart.operators.tables.MOST_SORTED_ROWS", 100)
+    parts = [sorted_load(spark.range(n), ["id"]).rdd.glom().map(len).collect() for n in (1000, 4000)]
+    assert [len(p) for p in parts] == [11, 41] and [sum(p) for p in parts] == [1000, 4000]
+    assert max(parts[1]) < 300
+
+
 def test_sorted_load_writes_sorted_files(spark, tmp_path):
     df = spark.range(0, 2000).select(
         (F.col("id") % 37).cast("string").alias("country_id"), (F.col("id") % 11).cast("int").alias("year")
