@@ -18,10 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starmart.llm.words import byte_hashes, text_bytes
+from starmart.llm.words import byte_hashes, passes, text_bytes
 
 # Bytes of text encoded at a time; the more there are, the more pieces repeat.
 ENCODE_BYTES = 6 << 20
+# Of these, bytes that are cut and looked up in one go: that takes many times their size in memory.
+SLICE_BYTES = 1 << 20
 # Distinct pieces are encoded many to a call, with a fence around a mark between them.
 MARK = "\x01"
 FENCE = f"\n{MARK}\n"
@@ -165,6 +167,13 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of all texts and where each text's ids begin."""
+        whole = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = [self._encode_slice(part["text"]) for part in passes(whole, size=SLICE_BYTES)]
+        bounds = np.zeros(len(texts) + 1, np.int64)
+        np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(own) for _, own in parts)]), out=bounds[1:])
+        return np.concatenate([np.zeros(0, np.uint32), *(ids for ids, _ in parts)]), bounds
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts, "")
         pieces, places, first = self._pieces(texts)
         known, begin, end = self._look_up(pieces)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -107,3 +108,17 @@ def test_odd_tables(spark, tmp_path):
     shards = write_token_files(twice, path, str(tmp_path / "b"), 2)
     found = sorted((r.start, r.doc_id, r.n_tokens) for r in read_token_files(shards, str(tmp_path / "b")).collect())
     assert found == [(0, None, 2), (2, 1, 2), (4, 1, 2)]
+
+
+def test_memory_of_encoding_is_bounded_by_slices():
+    # Made-up words; before slices, memory grew with the texts given at a time.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
+    texts = pa.array([" ".join(rng.choices(words, k=1000)) for _ in range(900)])
+    own = TextEncoder(vocabulary("word_bpe_49k.json"))
+    own.encode(texts.slice(0, 100))
+    tracemalloc.start()
+    own.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 7 * texts.nbytes
