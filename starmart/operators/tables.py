@@ -111,6 +111,13 @@ MOST_SORTED_ROWS = 2_000_000
 LEAST_SORTED_ROWS = 100_000
 
 
+def in_ranges(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Deal ``df`` into ranges of ``keys``, as many as suit tasks that sort ``rows`` rows between them."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    ranges = 1 + max(rows // MOST_SORTED_ROWS, min(cores - 1, rows // LEAST_SORTED_ROWS))
+    return df.repartitionByRange(ranges, *keys)
+
+
 def sorted_load(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Order rows ascending by ``keys`` for writing.
 
@@ -122,9 +129,7 @@ def sorted_load(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     if not keys:
         return df
-    rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
-    ranges = 1 + max(rows // MOST_SORTED_ROWS, min(cores - 1, rows // LEAST_SORTED_ROWS))
-    return df.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+    return in_ranges(df, keys, df.count()).sortWithinPartitions(*keys)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table: str, path: str) -> DataFrame:

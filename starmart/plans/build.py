@@ -7,6 +7,10 @@ the raw input, and the joins that build facts see each staged dimension's
 real size.  Only when every check passes are the staged tables published to the
 store, as one version; otherwise the previous tables stay as they were.  Identifiers follow
 natural-key order, so a rerun on the same input writes identical tables.
+
+The quarantined build, which is expected to pass, writes its tables sorted to a
+draft of the next version, validates them there and then releases the draft, so
+the long facts are written once.
 """
 
 from __future__ import annotations
@@ -39,15 +43,30 @@ def _stage_all(stage: TableStore, tables: dict[str, DataFrame]) -> dict[str, Dat
     return staged
 
 
-def publish(store: TableStore, staged: dict[str, DataFrame], reports: dict[str, DataFrame] | None = None) -> None:
-    """Publish the nine staged tables, typed by their specs, and any ``reports`` on them as one version.
+def publish(store: TableStore, staged: dict[str, DataFrame]) -> None:
+    """Publish the nine staged tables, typed by their specs, as one version.
 
     Facts are sorted here, from the staged files: the range partitioner's
     sampling pass then reads staged rows instead of recomputing the joins
     that made them.
     """
-    tables = {s.name: sorted_load(conform_to_spec(staged[s.name], s), s.sort_keys) for s in WAREHOUSE_SCHEMA}
-    store.publish(tables | (reports or {}))
+    store.publish({s.name: sorted_load(conform_to_spec(staged[s.name], s), s.sort_keys) for s in WAREHOUSE_SCHEMA})
+
+
+def _write_draft(
+    draft: TableStore, stage: TableStore, tables: dict[str, DataFrame], diets: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Write the nine tables, sorted, to ``draft``; those in ``diets`` are given as wide rows with an id."""
+    written = {}
+    for spec in WAREHOUSE_SCHEMA:
+        if spec.name in diets:
+            wide = stage.write(diets[spec.name], f"{spec.name}_wide")
+            df = conform_to_spec(wh.sorted_diet_fact(wide, spec.sort_keys[0], tables["food_dim"]), spec)
+        else:
+            df = conform_to_spec(tables[spec.name], spec)
+            df = sorted_load(stage.write(df, spec.name), spec.sort_keys) if spec.is_fact else df
+        written[spec.name] = draft.write(df, spec.name, mode="error")
+    return written
 
 
 def build_warehouse(inputs: wh.RawInputs, store: TableStore, stage: TableStore | None = None) -> DataFrame:
@@ -155,11 +174,14 @@ def build_warehouse_quarantined(
         "nutrition_dim": plan.nutrition_dim,
         "malnutrition_dim": types,
         "children_malnutrition_fact": wh.children_malnutrition_fact(combined_ok, countries, types),
-        "country_dietary_fact": wh.country_dietary_fact(plan.filtered, seed_kept, foods),
-        "region_dietary_fact": plan.region_dietary_fact,
         "ghi_fact": wh.ghi_fact(index_ok, from_index_kept),
     }
-    staged = _stage_all(stage, tables)
+    diets = {
+        "country_dietary_fact": wh.country_diet(plan.filtered, seed_kept),
+        "region_dietary_fact": wh.region_diet(plan.filtered, regions),
+    }
+    draft = store.draft()
+    written = _write_draft(draft, stage, tables, diets)
 
     quarantine = (
         index_null.select(
@@ -191,17 +213,18 @@ def build_warehouse_quarantined(
             )
         )
     )
-    quarantine = stage.write(quarantine, "warehouse_quarantine")
+    quarantine = draft.write(quarantine, "warehouse_quarantine", mode="error")
     rejects = wh.warehouse_rejects(
         index_ok, from_index_kept, combined_ok, countries, wh.diet_totals(plan.filtered), seed_kept
     )
 
-    summary = {r["table_name"]: r for r in violation_summary(staged).collect()}
+    summary = {r["table_name"]: r for r in violation_summary(written).collect()}
     bad = {name: r["violations"] for name, r in summary.items() if r["violations"]}
     if bad:
         raise ValueError(f"quarantined build still violates constraints: {bad}")
     held = {r["table_name"]: r["n"] for r in quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    publish(store, staged, {"warehouse_quarantine": quarantine, "warehouse_rejects": rejects})
+    draft.write(rejects, "warehouse_rejects", mode="error")
+    store.release(draft)
     rows = [
         (spec.name, summary[spec.name]["row_count"], int(held.get(spec.name, 0)), True) for spec in WAREHOUSE_SCHEMA
     ]

@@ -39,6 +39,7 @@ from starmart.operators.reshape import (
     union_distinct,
     unpivot_labelled,
 )
+from starmart.operators.tables import in_ranges
 from starmart.sources import landing
 
 FIRST_YEAR = 2000
@@ -164,13 +165,38 @@ def _fact_from_wide(wide_with_id: DataFrame, id_column: str, foods: DataFrame) -
     )
 
 
-def region_dietary_fact(filtered: DataFrame, regions: DataFrame, foods: DataFrame) -> DataFrame:
-    """Calories per region id, year and food id; repeated rows stay repeated."""
+def sorted_diet_fact(wide_with_id: DataFrame, id_column: str, foods: DataFrame) -> DataFrame:
+    """The fact of staged wide rows, sorted by id, year and food id for writing.
+
+    Rows are shuffled and sorted while still wide, a fraction of the long rows in
+    number and bytes.  Only the foods within an id and year are then left to sort,
+    so the rows of one id and year share a task.
+    """
+    keys = [id_column, "year"]
+    long_rows = wide_with_id.count() * len(RETAINED_FOODS)
+    ranged = in_ranges(wide_with_id, keys, long_rows).sortWithinPartitions(*keys)
+    return _fact_from_wide(ranged, id_column, foods).sortWithinPartitions(*keys, "food_id")
+
+
+def region_diet(filtered: DataFrame, regions: DataFrame) -> DataFrame:
+    """Wide diet rows of aggregates under their region id."""
     _, uncoded = split_on_null_key(filtered, "country_id")
     named = uncoded.join(
         regions.select(F.col("region_name").alias("country_name"), "region_id"), "country_name"
     )
-    return _fact_from_wide(named, "region_id", foods)
+    return named.select("region_id", "year", *RETAINED_FOODS)
+
+
+def region_dietary_fact(filtered: DataFrame, regions: DataFrame, foods: DataFrame) -> DataFrame:
+    """Calories per region id, year and food id; repeated rows stay repeated."""
+    return _fact_from_wide(region_diet(filtered, regions), "region_id", foods)
+
+
+def country_diet(filtered: DataFrame, countries: DataFrame) -> DataFrame:
+    """Wide diet rows of coded areas under the country id that their exact name has in ``countries``."""
+    coded, _ = split_on_null_key(filtered, "country_id")
+    named = coded.drop("country_id").join(countries.select("country_name", "country_id"), "country_name")
+    return named.select("country_id", "year", *RETAINED_FOODS)
 
 
 def country_dietary_fact(filtered: DataFrame, countries: DataFrame, foods: DataFrame) -> DataFrame:
@@ -179,9 +205,7 @@ def country_dietary_fact(filtered: DataFrame, countries: DataFrame, foods: DataF
     The id comes from the dimension, so a name held by two codes yields a row
     for each code.
     """
-    coded, _ = split_on_null_key(filtered, "country_id")
-    named = coded.drop("country_id").join(countries.select("country_name", "country_id"), "country_name")
-    return _fact_from_wide(named, "country_id", foods)
+    return _fact_from_wide(country_diet(filtered, countries), "country_id", foods)
 
 
 # ----------------------------------------------------------- nutrient side

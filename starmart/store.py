@@ -8,7 +8,8 @@ and falls back to a shuffle join when the table is large.
 Tables that belong together are published as one version: all of them are
 written to a folder of their own, and one small file added to a log then makes
 that version the current one.  Readers see the old tables or the new ones,
-never a mix, and tables read earlier stay readable.  Old versions are kept.
+never a mix, and tables read earlier stay readable.  Old versions are kept, as
+are drafts that were never released.
 """
 
 from __future__ import annotations
@@ -63,11 +64,19 @@ class TableStore:
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Write ``tables`` as a new version and make it the current one, all of them or none."""
-        latest = self._latest_publication()
-        version = uuid.uuid4().hex
-        target = self._version(version)
+        draft = self.draft()
         for name, df in tables.items():
-            target.write(df, name, mode="error")
+            draft.write(df, name, mode="error")
+        self.release(draft)
+
+    def draft(self) -> "TableStore":
+        """A store for the tables of a new version, which no reader sees before its release."""
+        return self._version(uuid.uuid4().hex)
+
+    def release(self, draft: "TableStore") -> None:
+        """Make the tables written to ``draft`` the current version."""
+        latest = self._latest_publication()
+        version = draft.root.rsplit("/", 1)[-1]
         entry = self.spark.range(1).select(
             F.lit(latest[0] + 1 if latest else 0).cast("long").alias("number"), F.lit(version).alias("version")
         )

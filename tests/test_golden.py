@@ -160,6 +160,24 @@ def test_quarantined_build_holds_back_nulls(spark, inputs, tmp_path):
     assert all(r["published"] for r in report.values())
 
 
+def test_quarantined_build_writes_long_facts_once_and_releases_them_only_if_valid(
+    spark, inputs, tmp_path, monkeypatch
+):
+    store, stage = TableStore(spark, str(tmp_path / "wh")), TableStore(spark, str(tmp_path / "stage"))
+    builds.build_warehouse_quarantined(inputs, store, stage)
+    assert not [p for p in (tmp_path / "stage").iterdir() if "kcal_per_day" in spark.read.parquet(str(p)).columns]
+    before = rows(store.published("country_dim"), "country_id", "country_name")
+    # Keep an invented code with two names, which breaks the primary key.
+    monkeypatch.setattr(builds, "_ambiguous_removed", lambda df: (df, df.limit(0).withColumn("reason", F.lit(""))))
+    second = inputs.index.unionByName(
+        spark.createDataFrame([("Deltaland", "DEL", 2006, 7.0), ("Old Deltaland", "DEL", 2006, 7.0)], inputs.index.schema)
+    )
+    bad = wh.RawInputs(inputs.diet, inputs.nutrients, second, inputs.underweight, inputs.wasting, inputs.stunting)
+    with pytest.raises(ValueError, match="country_dim"):
+        builds.build_warehouse_quarantined(bad, store)
+    assert rows(store.published("country_dim"), "country_id", "country_name") == before
+
+
 def test_quarantined_build_accounts_for_every_row_of_ambiguous_areas(spark, inputs, tmp_path):
     # Invented areas: one code under two names, one name under two codes.
     diet = spark.createDataFrame(

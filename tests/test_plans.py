@@ -9,6 +9,7 @@ import pytest
 from starmart.jobs import analysis_jobs
 from starmart.operators.snapshot import latest_per_key
 from starmart.plans import warehouse as wh
+from starmart.store import TableStore
 
 
 def _plan(df) -> str:
@@ -71,6 +72,20 @@ def test_wide_diet_rows_are_not_shuffled_to_join_the_countries(spark, sf0001):
     assert "SortMergeJoin" not in text and "Exchange hashpartitioning" not in text
 
 
+def test_diet_facts_are_shuffled_while_wide_and_come_out_sorted(spark, plan, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.operators.tables.LEAST_SORTED_ROWS", 100)
+    wide = wh.country_diet(plan.filtered, plan.country_dim_seed)
+    fact = wh.sorted_diet_fact(TableStore(spark, str(tmp_path)).write(wide, "wide"), "country_id", plan.food_dim)
+    # A plan lists a step above the steps it reads from.
+    text = _plan(fact)
+    assert text.count("Exchange rangepartitioning") == 1
+    assert text.index("Expand") < text.index("Exchange rangepartitioning")
+    keys = [(r.country_id, r.year, r.food_id) for r in fact.collect()]
+    assert keys == sorted(keys)
+    expected = plan.country_dietary_fact
+    assert fact.exceptAll(expected).isEmpty() and expected.exceptAll(fact).isEmpty()
+
+
 def test_merging_deliveries_shuffles_the_rows_once(spark):
     rows = spark.createDataFrame([], "k string, year int, value double, loaded_at timestamp, source_file string")
     text = _plan(latest_per_key(rows, ["k", "year"]))
