@@ -86,6 +86,15 @@ def test_diet_facts_are_shuffled_while_wide_and_come_out_sorted(spark, plan, tmp
     assert fact.exceptAll(expected).isEmpty() and expected.exceptAll(fact).isEmpty()
 
 
+def test_more_diet_rows_are_sorted_in_more_ranges(plan, monkeypatch):
+    monkeypatch.setattr("starmart.operators.tables.MOST_SORTED_ROWS", 2000)
+    wide = wh.country_diet(plan.filtered, plan.country_dim_seed)
+    once, twice = (
+        wh.sorted_diet_fact(df, "country_id", plan.food_dim).rdd.getNumPartitions() for df in (wide, wide.union(wide))
+    )
+    assert twice >= 2 * once - 1 > 1
+
+
 def test_merging_deliveries_shuffles_the_rows_once(spark):
     rows = spark.createDataFrame([], "k string, year int, value double, loaded_at timestamp, source_file string")
     text = _plan(latest_per_key(rows, ["k", "year"]))
